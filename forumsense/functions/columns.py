@@ -40,22 +40,18 @@ def epoch_to_date(c: str | Column, tz: str = "UTC") -> Column:
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc))
 
 
-def unit_hash(c: str | Column, salt: str) -> Column:
+def unit_hash(c: str | Column, salt: str | Column) -> Column:
     """A repeatable draw in [0, 1) from a key.
 
     The first 8 hex digits of ``md5(salt || key)`` read as an unsigned 32-bit
     integer, over 2^32. It depends only on the key, never on row order or
     partitioning, so every version and copy of a key lands on the same side.
     """
-    digits = F.substring(F.md5(F.concat(F.lit(salt), _col(c))), 1, 8)
+    salt_col = F.lit(salt) if isinstance(salt, str) else salt
+    digits = F.substring(F.md5(F.concat(salt_col, _col(c))), 1, 8)
     return F.conv(digits, 16, 10).cast("bigint") / F.lit(4294967296.0)
 
 
-def split_salt(polarity: str) -> str:
-    """Salt of the train/test split for one classifier."""
-    return f"split-{polarity}:"
-
-
 def label_indicator(c: str | Column, code: str) -> Column:
     """1 when the raw label is exactly ``code`` ('1' or '-1'), else 0; no trimming."""
     return F.coalesce((_col(c) == F.lit(code)).cast("int"), F.lit(0))
