@@ -52,17 +52,21 @@ MARKS = (".", ",", ";", ":", "!", "?")
 
 _SPECIAL = r"[^A-Za-z0-9_.,;:!? '\-]"
 # Only contractions shaped word'word can be the match of step 5.
-_KEPT = "|".join(re.escape(v) for v in CONTRACTIONS if re.fullmatch(r"\w+'\w+", v))
+KEPT_CONTRACTIONS = "|".join(re.escape(v) for v in CONTRACTIONS if re.fullmatch(r"\w+'\w+", v))
 
 # (pattern, replacement) pairs of steps 1 to 6, applied in this order.
+# Step 3 matches only at a special character: it is deleted unless a word
+# character precedes it and word characters up to a space follow. Step 5 looks
+# ahead for an apostrophe before trying the contraction list, so words without
+# one cost a single check.
 CLEANING_STEPS = (
     (r"(?U)[\s\x1c-\x1f]+", " "),
     (r"http\S+", ""),
     (r"www\.\S+", ""),
-    (r"(\w" + _SPECIAL + r"\w+ )|" + _SPECIAL, "$1"),
+    (r"(?<!\w)" + _SPECIAL + "|" + _SPECIAL + r"(?!\w+ )", ""),
     (r"(^| )[-'](\w)", "$1$2"),
     (r"(\w)[-'] ", "$1 "),
-    (r"\b(" + _KEPT + r")\b|(\w+)'(\w+)", "$1$2$3"),
+    (r"\b(?=\w+')(?:(" + KEPT_CONTRACTIONS + r")\b|(\w+)'(\w+))", "$1$2$3"),
     (r" tis ", " 'tis "),
     (r"^tis ", "'tis "),
     (r" ol ", " 'ol "),

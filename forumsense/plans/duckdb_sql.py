@@ -10,9 +10,15 @@ out as the Unicode separators plus the control characters Java's Unicode
 
 from __future__ import annotations
 
-from forumsense.functions.text import CLEANING_STEPS, MARKS, TOKEN_PATTERN
-
-_WHITESPACE_RE2 = r"[\s\pZ\x0b\x1c-\x1f\x85]+"
+from forumsense.functions.text import CLEANING_STEPS, KEPT_CONTRACTIONS, MARKS, TOKEN_PATTERN
+
+_SPECIAL = r"[^A-Za-z0-9_.,;:!? '\-]"
+# RE2 has no look-around, so three steps are stated in an equivalent plain form.
+_RE2_STEPS = {
+    0: (r"[\s\pZ\x0b\x1c-\x1f\x85]+", " "),
+    3: (r"(\w" + _SPECIAL + r"\w+ )|" + _SPECIAL, r"\1"),
+    6: (r"\b(" + KEPT_CONTRACTIONS + r")\b|(\w+)'(\w+)", r"\1\2\3"),
+}
 
 
 def _q(s: str) -> str:
@@ -26,9 +32,9 @@ def _re2_replacement(r: str) -> str:
 def clean_sql(expr: str) -> str:
     """DuckDB expression of the parsed text of ``expr``."""
     out = expr
-    for i, (pattern, replacement) in enumerate(CLEANING_STEPS):
-        pat = _WHITESPACE_RE2 if i == 0 else pattern
-        out = f"regexp_replace({out}, {_q(pat)}, {_q(_re2_replacement(replacement))}, 'g')"
+    for i, step in enumerate(CLEANING_STEPS):
+        pattern, replacement = _RE2_STEPS.get(i, step)
+        out = f"regexp_replace({out}, {_q(pattern)}, {_q(_re2_replacement(replacement))}, 'g')"
         if i == 0:
             out = f"trim({out})"
     return f"lower(array_to_string(regexp_extract_all({out}, {_q(TOKEN_PATTERN)}, 0), ' '))"
