@@ -35,8 +35,8 @@ def epoch_to_date(c: str | Column, tz: str = "UTC") -> Column:
     seconds = _col(c)
     if tz.upper() in ("UTC", "Z", "GMT", "+00:00"):
         return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
-    wall_utc = F.timestampadd("SECOND", seconds,
-                              F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    wall_utc = F.timestamp_add("SECOND", seconds,
+                               F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc))
 
 

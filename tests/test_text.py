@@ -1,7 +1,7 @@
 """Hand-traced cleaning and n-gram cases."""
 
 import pytest
-from pyspark.sql import functions as F
+
 
 from forumsense.functions import text as T
 from forumsense.operators.corpus import add_ngram_columns
