@@ -16,6 +16,7 @@ JVM.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -186,19 +187,27 @@ class FoldResult:
     auc: float | None
 
 
+def _fold_result(train: DataFrame, polarity: str, r: float, k: int, max_iter: int) -> FoldResult:
+    fit_part = train.where(F.col("fold") != k)
+    held = train.where(F.col("fold") == k)
+    model = fit_classifier(fit_part, r, max_iter)
+    scored = probability(held, model, "p")
+    return FoldResult(polarity, float(r), k, held.count(), area_under_roc(scored, "p"))
+
+
 def cross_validate(train: DataFrame, polarity: str, reg_params=(REG_PARAM,),
-                   folds: int = FOLDS, max_iter: int = MAX_ITER) -> list[FoldResult]:
-    """Per regularisation value and fold: fit on the other folds, AUC on this one."""
-    results = []
-    for r in reg_params:
-        for k in range(folds):
-            fit_part = train.where(F.col("fold") != k)
-            held = train.where(F.col("fold") == k)
-            model = fit_classifier(fit_part, r, max_iter)
-            scored = probability(held, model, "p")
-            n = held.count()
-            results.append(FoldResult(polarity, float(r), k, n, area_under_roc(scored, "p")))
-    return results
+                   folds: int = FOLDS, max_iter: int = MAX_ITER,
+                   parallelism: int = 4) -> list[FoldResult]:
+    """Per regularisation value and fold: fit on the other folds, AUC on this one.
+
+    Like MLlib's ``CrossValidator(parallelism=...)``, up to ``parallelism`` fits
+    are submitted at once from driver threads; each fit is itself a
+    distributed job, so small fits no longer leave the cluster idle.
+    """
+    tasks = [(r, k) for r in reg_params for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        futures = [pool.submit(_fold_result, train, polarity, r, k, max_iter) for r, k in tasks]
+        return [f.result() for f in futures]
 
 
 def mean_auc(results: list[FoldResult], reg_param: float) -> float | None:

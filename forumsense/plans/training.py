@@ -14,6 +14,7 @@ A rerun with the same inputs and parameters reloads everything instead.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -83,14 +84,20 @@ def _train_into(spark: SparkSession, folder: str, comments: DataFrame, labels: D
 
     counts = {r["polarity"]: r for r in training.groupBy("polarity").agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones")).collect()}
-    fold_rows, summary = [], []
-    for polarity, _code in POLARITIES:
+    def train_one(polarity: str):
         train = training.where((F.col("polarity") == polarity) & (F.col("half") == "train")).cache()
         results = M.cross_validate(train, polarity, reg_params, folds, max_iter)
         chosen = M.choose_reg_param(results, reg_params)
-        model = M.fit_classifier(train, chosen, max_iter)
-        model.save(f"{folder}/models/{polarity}")
+        M.fit_classifier(train, chosen, max_iter).save(f"{folder}/models/{polarity}")
         train.unpersist()
+        return results, chosen
+
+    # The two classifiers are independent, so they are trained side by side.
+    with ThreadPoolExecutor(max_workers=len(POLARITIES)) as pool:
+        done = {p: pool.submit(train_one, p) for p, _code in POLARITIES}
+    fold_rows, summary = [], []
+    for polarity, _code in POLARITIES:
+        results, chosen = done[polarity].result()
         fold_rows += [(x.polarity, x.reg_param, x.fold, x.fold_rows, x.auc) for x in results]
         c = counts.get(polarity)
         summary.append((polarity, int(c["n"]) if c else 0, int(c["ones"] or 0) if c else 0,
