@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumsense.functions.columns import epoch_to_date
+from forumsense.sources.files import write_report
 
 _MARKER_SCHEMA = "version string, committed_at double"
 
@@ -65,3 +66,9 @@ class DailyState:
     def report(self) -> DataFrame:
         """The refreshed daily report: ``date, Positive, Negative``."""
         return rates_from_totals(self.totals())
+
+    def rewrite_report(self) -> str:
+        """Write the refreshed daily report as a new one-file CSV; returns its folder."""
+        folder = f"{self.folder}/reports/{uuid.uuid4().hex}"
+        write_report(self.report(), folder, ["date"])
+        return folder

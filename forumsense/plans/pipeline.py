@@ -64,33 +64,45 @@ def staged_summary(spark: SparkSession, staged: dict[str, DataFrame]) -> DataFra
     return out
 
 
-def write_sentiment_reports(spark: SparkSession, scored: DataFrame, regions: DataFrame,
-                            store_dir: str, source_key: str = "", k: int = 10) -> DataFrame:
-    """Write the seven reports as one-part CSV folders with a header.
-
-    All keyed groups are computed by one aggregation over one scan of the
-    scored table and stored; each report is then read from that small
-    aggregate. Each report is its own resumable stage, so a rerun reuses the
-    finished ones. Returns ``report, report_rows``.
-    """
+def _write_reports(spark: SparkSession, scored: DataFrame, regions: DataFrame, store_dir: str,
+                   source_key: str, k: int) -> list[tuple[str, str, bool]]:
     fp = fingerprint(source=source_key, k=k)
     rates, _ = load_or_compute(spark, f"{store_dir}/rates",
                                lambda: all_rates(scored, regions), fp)
     reports = reports_from_rates(rates, k)
-    counts = []
+    written = []
     for name in REPORT_NAMES:
-        folder, _ = load_or_run(
+        folder, reused = load_or_run(
             spark, f"{store_dir}/{name}",
             lambda f, n=name: write_report(reports[n], f, REPORT_ORDER[n]), fp)
-        counts.append(read_report(spark, folder, REPORT_SCHEMAS[name])
-                      .agg(F.count(F.lit(1)).alias("report_rows"))
-                      .select(F.lit(name).alias("report"), "report_rows"))
+        written.append((name, folder, reused))
+    return written
+
+
+def _report_counts(spark: SparkSession, written) -> DataFrame:
+    counts = [read_report(spark, folder, REPORT_SCHEMAS[name])
+              .agg(F.count(F.lit(1)).alias("report_rows"))
+              .select(F.lit(name).alias("report"), "report_rows", F.lit(reused).alias("reused"))
+              for name, folder, reused in written]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
 
 
+def write_sentiment_reports(spark: SparkSession, scored: DataFrame, regions: DataFrame,
+                            store_dir: str, source_key: str = "", k: int = 10) -> DataFrame:
+    """Write the seven reports as one-part CSV folders with a header.
+
+    All keyed groups are computed by one aggregation over one scan of the
+    scored table and stored; each report is then read from that small
+    aggregate. Each report is its own resumable stage, so a rerun reuses the
+    finished ones. Returns ``report, report_rows``.
+    """
+    written = _write_reports(spark, scored, regions, store_dir, source_key, k)
+    return _report_counts(spark, written).select("report", "report_rows")
+
+
 def report_folder(spark: SparkSession, store_dir: str, name: str, source_key: str = "",
                   k: int = 10) -> str | None:
     """The finished CSV folder of one report, if it was written."""
@@ -126,8 +138,7 @@ def sentiment_report_run(spark: SparkSession, inputs: InputFolder, out_dir: str,
         return spark.createDataFrame(log, "stage string, reused boolean, rows bigint")
 
     regions = inputs.regions(spark)
-    counts = write_sentiment_reports(spark, scored, regions, f"{out_dir}/reports",
-                                     inputs.key())
-    for r in counts.collect():
-        log.append((f"report:{r['report']}", None, r["report_rows"]))
+    written = _write_reports(spark, scored, regions, f"{out_dir}/reports", inputs.key(), 10)
+    for r in _report_counts(spark, written).collect():
+        log.append((f"report:{r['report']}", r["reused"], r["report_rows"]))
     return spark.createDataFrame(log, "stage string, reused boolean, rows bigint")
