@@ -112,25 +112,37 @@ def training_rows(labelled: DataFrame, model: CountVectorizerModel) -> DataFrame
         "id", "polarity", "label", "half", "fold", "features")
 
 
+def vocabulary_is_complete(model: CountVectorizerModel) -> bool:
+    """True when the vocabulary kept every term of the rows it was fitted on.
+
+    With a document-frequency floor of one row, fewer terms than the cap means
+    nothing was cut off.
+    """
+    return model.getMinDF() <= 1.0 and len(model.vocabulary) < model.getVocabSize()
+
+
 def training_terms(labelled: DataFrame, model: CountVectorizerModel) -> DataFrame:
     """``id, polarity, label, terms``: sorted distinct vocabulary terms per labelled row.
 
-    Identical labelled rows are collapsed with a count first, so each body is
-    tokenised once; its terms are looked up in the broadcast vocabulary (its
-    size is bounded by the cap) and gathered in one aggregation keyed by the
-    row, then every row is replicated back to its number of copies. NULL
-    labels group like any other value.
+    ``model`` must be the vocabulary fitted on these labelled rows. When it kept
+    every term, a row's terms are simply its own distinct terms, computed in
+    the row. Otherwise each row's distinct terms are looked up in the
+    broadcast vocabulary (bounded by the cap) and gathered back by a compact
+    row key -- id, raw label and a SHA-256 digest of the body -- so the body
+    itself never travels with the exploded terms. Identical labelled rows are
+    collapsed with a count first and replicated back at the end.
     """
-    key = ["id", "labeldjt", "body"]
-    base = labelled.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = add_ngrams(base)
-    vocab = F.broadcast(vocabulary_table(labelled.sparkSession, model)
-                        .select("term", F.lit(True).alias("_known")))
-    exploded = rows.select(*key, "_copies",
-                           F.explode_outer(F.array_distinct("ngrams")).alias("term"))
-    flagged = exploded.join(vocab, "term", "left")
-    gathered = flagged.groupBy(*key, "_copies").agg(
-        F.array_sort(F.collect_list(F.when(F.col("_known"), F.col("term")))).alias("terms"))
+    base = labelled.groupBy("id", "labeldjt", "body").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = add_ngrams(base).withColumn("_body_key", F.sha2("body", 256)).drop("body")
+    if vocabulary_is_complete(model):
+        gathered = rows.withColumn("terms", F.array_sort(F.array_distinct("ngrams")))
+    else:
+        key = ["id", "labeldjt", "_body_key", "_copies"]
+        vocab = F.broadcast(vocabulary_table(labelled.sparkSession, model)
+                            .select("term", F.lit(True).alias("_known")))
+        exploded = rows.select(*key, F.explode_outer(F.array_distinct("ngrams")).alias("term"))
+        gathered = exploded.join(vocab, "term", "left").groupBy(*key).agg(
+            F.array_sort(F.collect_list(F.when(F.col("_known"), F.col("term")))).alias("terms"))
     copies = gathered.withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
     return per_polarity(copies).select("id", "polarity", "label", "terms")

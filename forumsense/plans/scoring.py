@@ -21,7 +21,9 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
 
     A large input split into many files already has enough partitions and
     is left alone; a table stored as a handful of row groups would otherwise
-    be cleaned by a handful of tasks.
+    be cleaned by a handful of tasks. Call it on a scan with filters and
+    projections only: the partition count of such a plan is known without
+    running anything.
     """
     if df.isStreaming:
         return df
@@ -38,15 +40,16 @@ def joined_for_scoring(comments: DataFrame, submissions: DataFrame,
 
     The sample (a hash of the comment id) and the body filter are plain
     filters on the comment side, so they run at the scan, before the join.
+    The filtered comments are spread over the cluster there, if the scan is
+    narrow, so the heavy text work after the join uses every core.
     """
     c = comments if fraction is None else sample_by_key(comments, "id", fraction)
-    return join_submissions(drop_sarcasm_and_quotes(c), submissions)
+    return join_submissions(spread_if_narrow(drop_sarcasm_and_quotes(c)), submissions)
 
 
 def score_joined(joined: DataFrame, models: TrainedModels) -> DataFrame:
     """Terms, both class-1 probabilities and both flags for joined comments."""
-    with_terms = add_ngrams(spread_if_narrow(joined))
-    return score_rows(with_terms, models.vocabulary, models.positive, models.negative)
+    return score_rows(add_ngrams(joined), models.vocabulary, models.positive, models.negative)
 
 
 def score_comment_sample(spark: SparkSession, comments: DataFrame, submissions: DataFrame,

@@ -90,3 +90,19 @@ def test_choose_reg_param_prefers_larger_on_ties():
     rs = [M.FoldResult("positive", r, k, 10, auc) for r, auc in ((0.1, 0.7), (1.0, 0.7), (0.01, 0.6))
           for k in range(5)]
     assert M.choose_reg_param(rs, (0.01, 0.1, 1.0)) == 1.0
+
+
+def test_training_terms_with_a_capped_vocabulary(spark):
+    labelled = _toy_corpus(spark, n=60, seed=3)
+    labelled = labelled.unionByName(labelled.limit(5))
+    full = M.fit_vocabulary(add_ngrams(labelled))
+    capped = M.fit_vocabulary(add_ngrams(labelled), size=6)
+    assert M.vocabulary_is_complete(full) and not M.vocabulary_is_complete(capped)
+    kept = set(capped.vocabulary)
+    bags = {r["id"]: r["ngrams"] for r in add_ngrams(labelled).collect()}
+    for model, allowed in ((full, None), (capped, kept)):
+        rows = M.training_terms(labelled, model).collect()
+        assert len(rows) == 2 * labelled.count()
+        for r in rows:
+            want = sorted({t for t in bags[r["id"]] if allowed is None or t in allowed})
+            assert r["terms"] == want
