@@ -201,10 +201,12 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def vectorize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, retrieved_on, term``: binary presence of vocabulary terms per comment version."""
     models = trained_models(spark, data_dir)
-    c = _inputs(data_dir).comments(spark).where(F.col("body").isNotNull()) \
-        .select("id", "retrieved_on", "body")
-    rows = corpus.add_ngrams(scoring.spread_if_narrow(c))
-    return M.present_terms(rows, models.vocabulary, ["id", "retrieved_on"]).distinct()
+    # Rows equal in id and crawl time are copies, so each version is cleaned once;
+    # the de-duplication shuffles narrow rows, not exploded terms.
+    versions = (_inputs(data_dir).comments(spark).where(F.col("body").isNotNull())
+                .select("id", "retrieved_on", "body").distinct())
+    rows = corpus.add_ngrams(versions)
+    return M.present_terms(rows, models.vocabulary, ["id", "retrieved_on"])
 
 
 def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
