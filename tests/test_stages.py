@@ -112,3 +112,24 @@ def test_daily_state_folds_equal_full_recompute(spark):
 def test_fresh_dirs_are_unique(spark):
     assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
     assert uuid.UUID(fresh_dir(spark, "x").rsplit("/", 1)[1])
+
+
+def test_bzip2_json_lines_round_trip(spark):
+    from forumsense.sources.files import read_json
+    rows = [("a", "t3_x", "p", None, 1541462400, "café \U0001F600 /s", "Ohio", -3, 0, 1, None, 5),
+            ("b", None, "t1_a", "u", None, None, None, None, 1, 0, 9, 6)]
+    df = spark.createDataFrame(rows, COMMENTS)
+    folder = fresh_dir(spark, "test-json")
+    df.write.option("compression", "bzip2").json(folder)
+    assert all(f.endswith(".bz2") for f in spark.read.text(folder).inputFiles())
+    back = read_json(spark, folder, COMMENTS)
+    assert back.schema == COMMENTS
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_daily_series_parses_dates_in_order(spark):
+    from forumsense.operators.reports import daily_series
+    report = spark.createDataFrame([("2018-11-07", 0.5, 0.1), ("2018-11-06", 0.2, 0.3)],
+                                   "date string, Positive double, Negative double")
+    out = daily_series(report).collect()
+    assert [str(r["date"]) for r in out] == ["2018-11-06", "2018-11-07"]
