@@ -2,7 +2,8 @@
 
 They answer what the exact-match rules of the sentiment job silently lose:
 dirty label codes, disagreeing annotators, label ids that miss their comment,
-comments whose story is absent, and flairs that are no exact region name.
+comments whose story is absent, flairs that are no exact region name, and
+readable bodies that a later crawl blanked.
 """
 
 from __future__ import annotations
@@ -79,3 +80,26 @@ def flair_values_outside_regions(comments: DataFrame, regions: DataFrame) -> Dat
     folded = F.broadcast(regions.select(F.lower(F.trim("value")).alias("_folded")).distinct())
     flagged = counted.join(folded, F.lower(F.trim("flair")) == folded["_folded"], "left")
     return flagged.select("flair", "rows", F.col("_folded").isNotNull().alias("trimmed_case_match"))
+
+
+# Bodies that mean the text is gone.
+GONE_BODIES = ("[deleted]", "[removed]")
+
+
+def stale_recrawl_bodies(comments: DataFrame) -> DataFrame:
+    """Per story, comments whose latest crawl lost a body an earlier crawl still had.
+
+    ``story_id, comments, rows``: comment ids whose newest version's body is
+    ``[deleted]`` or ``[removed]`` while some older version has real text,
+    and how many crawled rows those ids have. One aggregation per id (the
+    newest version as the max of a struct, plus a flag for any readable
+    version), then a count per story.
+    """
+    readable = F.col("body").isNotNull() & ~F.col("body").isin(*GONE_BODIES)
+    per_id = comments.groupBy("id").agg(
+        F.max(F.struct("retrieved_on", "body", "link_id")).alias("_latest"),
+        F.max(readable.cast("int")).alias("_had_text"),
+        F.count(F.lit(1)).alias("_rows"))
+    lost = per_id.where(F.col("_latest.body").isin(*GONE_BODIES) & (F.col("_had_text") == 1))
+    return lost.groupBy(strip_id_prefix(F.col("_latest.link_id")).alias("story_id")).agg(
+        F.count(F.lit(1)).alias("comments"), F.sum("_rows").alias("rows"))

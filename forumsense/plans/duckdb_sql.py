@@ -205,6 +205,17 @@ FROM comments
 WHERE author_flair_text IS NULL OR author_flair_text NOT IN (SELECT value FROM state_names)
 GROUP BY author_flair_text"""
 
+STALE_RECRAWL_BODIES = """
+WITH per_id AS (
+  SELECT id, arg_max(body, retrieved_on) AS latest_body, arg_max(link_id, retrieved_on) AS latest_link,
+         max(CASE WHEN body IS NOT NULL AND body NOT IN ('[deleted]', '[removed]') THEN 1 ELSE 0 END)
+           AS had_text,
+         count(*) AS n
+  FROM comments GROUP BY id)
+SELECT substr(latest_link, 4) AS story_id, count(*) AS comments, sum(n) AS rows FROM per_id
+WHERE latest_body IN ('[deleted]', '[removed]') AND had_text = 1
+GROUP BY substr(latest_link, 4)"""
+
 # Job name -> SQL stating its result.
 BY_JOB = {
     "ingest_comments": INGEST_COMMENTS,
@@ -236,4 +247,5 @@ BY_JOB = {
     "label_join_coverage": LABEL_JOIN_COVERAGE,
     "orphan_comments": ORPHAN_COMMENTS,
     "flair_values_outside_regions": FLAIR_VALUES_OUTSIDE_REGIONS,
+    "stale_recrawl_bodies": STALE_RECRAWL_BODIES,
 }

@@ -347,3 +347,24 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = scoring.joined_for_scoring(i.comments(spark), i.submissions(spark))
     scored = scoring.score_joined(joined, models)
     return sentiment_rates(scored, [C.epoch_to_date("created_utc").alias("date")])
+
+
+def stale_recrawl_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per story, comments whose latest crawl blanked a body that an earlier crawl had."""
+    return profiling.stale_recrawl_bodies(_inputs(data_dir).comments(spark))
+
+
+def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the mean class-1 probability of both classifiers and the flag shares.
+
+    Shows whether the fixed thresholds suit each day's wording: a day whose
+    mean probability sits near a threshold flips many comments on small shifts.
+    """
+    i = _inputs(data_dir)
+    models = trained_models(spark, data_dir)
+    joined = scoring.joined_for_scoring(i.comments(spark), i.submissions(spark))
+    scored = scoring.score_joined(joined, models)
+    return scored.groupBy(C.epoch_to_date("created_utc").alias("date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("p_pos").alias("mean_p_pos"), F.avg("p_neg").alias("mean_p_neg"),
+        F.avg("pos").alias("Positive"), F.avg("neg").alias("Negative"))
