@@ -324,7 +324,7 @@ def resume_sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = _inputs(data_dir)
     resumed_dir = fresh_dir(spark, "resume")
-    whole_dir = fresh_dir(spark, "resume-reference")
+    whole_dir = fresh_dir(spark, "resume-uninterrupted")
     pipeline.sentiment_report_run(spark, inputs, resumed_dir, stop_after="train")
     pipeline.sentiment_report_run(spark, inputs, resumed_dir)
     pipeline.sentiment_report_run(spark, inputs, whole_dir)
