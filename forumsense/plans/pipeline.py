@@ -7,6 +7,8 @@ ends with the same reports as an uninterrupted run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,13 +72,17 @@ def _write_reports(spark: SparkSession, scored: DataFrame, regions: DataFrame, s
     rates, _ = load_or_compute(spark, f"{store_dir}/rates",
                                lambda: all_rates(scored, regions), fp)
     reports = reports_from_rates(rates, k)
-    written = []
-    for name in REPORT_NAMES:
+
+    def one(name: str) -> tuple[str, str, bool]:
         folder, reused = load_or_run(
             spark, f"{store_dir}/{name}",
-            lambda f, n=name: write_report(reports[n], f, REPORT_ORDER[n]), fp)
-        written.append((name, folder, reused))
-    return written
+            lambda f: write_report(reports[name], f, REPORT_ORDER[name]), fp)
+        return name, folder, reused
+
+    # The reports read one small stored aggregate and are independent of each
+    # other, so their small write jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return list(pool.map(one, REPORT_NAMES))
 
 
 def _report_counts(spark: SparkSession, written) -> DataFrame:
