@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumsense.functions import text as T
+from forumsense.sources.files import read_json
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -49,3 +50,17 @@ def add_ngram_columns(df: DataFrame, text_col: str = "body", ascii: bool = False
 def add_ngrams(df: DataFrame, text_col: str = "body") -> DataFrame:
     """Add only the ``ngrams`` bag of terms (what the models consume)."""
     return add_ngram_columns(df, text_col, keep_text=False)
+
+
+def clean_json_corpus(spark, path: str, field: str = "body", key: str = "id") -> DataFrame:
+    """Clean a JSON-lines corpus (plain or bzip2) read straight from files.
+
+    Each record's ``field`` has its non-ASCII characters dropped, then gets
+    ``parsed_text``, ``unigrams``, ``bigrams`` and ``trigrams``; ``key`` is
+    kept when the records have it.
+    """
+    records = read_json(spark, path)
+    cols = [c for c in (key, field) if c in records.columns]
+    out = add_ngram_columns(spread(records.select(*cols)), field, ascii=True)
+    return out.select(*[c for c in cols if c != field], "parsed_text", "unigrams", "bigrams",
+                      "trigrams")

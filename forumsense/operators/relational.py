@@ -79,6 +79,16 @@ def restrict_to_regions(df: DataFrame, regions: DataFrame, key: str = "author_fl
     return kept.withColumnRenamed(key, out)
 
 
+def filter_flagged(scored: DataFrame, flag: str) -> DataFrame:
+    """Rows whose 0/1 flag column (``pos`` or ``neg``) is 1."""
+    return scored.where(F.col(flag) == F.lit(1))
+
+
+def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with no NULL in any of ``cols``."""
+    return df.na.drop(subset=cols)
+
+
 def sample_by_key(df: DataFrame, key: str, fraction: float = 0.02,
                   salt: str = SAMPLE_SALT) -> DataFrame:
     """A repeatable Bernoulli sample of keys: keep rows with ``h(key) < fraction``.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forumsense.sources import ingest
@@ -29,7 +30,11 @@ class InputFolder:
         return ingest.read_hand_labels(spark, self.path("hand_labels"))
 
     def regions(self, spark: SparkSession) -> DataFrame:
-        return ingest.read_regions(spark, self.path("state_names"))
+        """The region table of the folder, or the built-in list when it has none."""
+        try:
+            return ingest.read_regions(spark, self.path("state_names"))
+        except AnalysisException:
+            return ingest.default_regions(spark)
 
     def key(self) -> str:
         """Identifies these inputs when deciding whether a stored stage can be reused."""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumsense.schemas import COMMENTS, HAND_LABELS, REGIONS, SUBMISSIONS
-from forumsense.sources.files import read_table
+from forumsense.schemas import COMMENTS, HAND_LABELS, REGIONS, SUBMISSIONS, US_REGIONS
+from forumsense.sources.files import literal_table, read_table
 
 # Comment columns that the sentiment jobs cannot do without, in checking order.
 REQUIRED_COMMENT_COLUMNS = ("id", "link_id", "created_utc", "body")
@@ -38,6 +38,11 @@ def read_regions(spark: SparkSession, path: str, fmt: str | None = None) -> Data
     return read_table(spark, path, REGIONS, fmt)
 
 
+def default_regions(spark: SparkSession) -> DataFrame:
+    """The built-in region list (50 states and DC) as a one-column ``value`` table."""
+    return literal_table(spark, [(r,) for r in US_REGIONS], REGIONS)
+
+
 def comment_problem(cols=REQUIRED_COMMENT_COLUMNS):
     """The reason a comment row is unusable: the first NULL required column."""
     reason = F.lit(None).cast("string")

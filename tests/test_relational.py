@@ -132,3 +132,20 @@ def test_latest_versions_and_idempotent_merge(spark):
     # an older row arriving later never replaces a newer one
     stale = R.merge_versions(R.latest_versions(c), c.where("retrieved_on = 1"))
     assert {r["id"]: r["body"] for r in stale.collect()}["a"] == "[deleted]"
+
+
+def test_filter_flagged_and_drop_null_keys(spark):
+    df = spark.createDataFrame([(1, 0, "a"), (0, 1, None), (1, 1, "b"), (None, 0, "c")],
+                               "pos int, neg int, k string")
+    assert R.filter_flagged(df, "pos").count() == 2
+    assert R.filter_flagged(df, "neg").count() == 2
+    assert sorted(r["k"] for r in R.drop_null_keys(df, ["k"]).collect()) == ["a", "b", "c"]
+
+
+def test_builtin_regions_feed_the_state_filter(spark):
+    from forumsense.sources.ingest import default_regions
+    regions = default_regions(spark)
+    assert regions.count() == 51 and regions.columns == ["value"]
+    c = _comments(spark, [dict(id="1", author_flair_text="Wyoming"),
+                          dict(id="2", author_flair_text="Puerto Rico")])
+    assert [r["state"] for r in R.restrict_to_regions(c, regions).collect()] == ["Wyoming"]

@@ -105,3 +105,17 @@ def test_ngrams_never_span_marks(spark, seed):
         assert r["unigrams"] == " ".join(words)
         pairs = [f"{a}_{b}" for a, b in zip(toks, toks[1:]) if a not in T.MARKS and b not in T.MARKS]
         assert r["bigrams"] == " ".join(pairs)
+
+
+def test_clean_json_corpus_from_files(spark):
+    import tempfile
+    from forumsense.operators.corpus import clean_json_corpus
+    folder = tempfile.mkdtemp(prefix="json-corpus-") + "/in"
+    rows = [("a", "Naïve plan, ok!"), ("b", None), ("c", "see www.x.co now")]
+    spark.createDataFrame(rows, "id string, body string").write.option("compression", "bzip2").json(folder)
+    got = {r["id"]: r for r in clean_json_corpus(spark, folder).collect()}
+    assert got["a"]["parsed_text"] == "nave plan , ok !"
+    assert (got["a"]["unigrams"], got["a"]["bigrams"]) == ("nave plan ok", "nave_plan")
+    assert got["b"]["parsed_text"] is None
+    assert got["c"]["parsed_text"] == "see now"
+    assert all(ord(ch) < 128 for r in got.values() for ch in (r["parsed_text"] or ""))
