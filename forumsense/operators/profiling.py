@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumsense.functions.columns import strip_id_prefix
+from forumsense.operators.sizing import broadcast_if_small
 
 
 def label_distribution(labels: DataFrame) -> DataFrame:
@@ -73,11 +74,11 @@ def flair_values_outside_regions(comments: DataFrame, regions: DataFrame) -> Dat
     ``trimmed_case_match`` tells whether the value would match once trimmed
     and compared case-insensitively, i.e. what the exact rule loses.
     """
-    names = F.broadcast(regions.select(F.col("value").alias("_region")).distinct())
+    names = broadcast_if_small(regions.select(F.col("value").alias("_region")).distinct())
     outside = comments.select(F.col("author_flair_text").alias("flair")) \
         .join(names, F.col("flair") == names["_region"], "left_anti")
     counted = outside.groupBy("flair").agg(F.count(F.lit(1)).alias("rows"))
-    folded = F.broadcast(regions.select(F.lower(F.trim("value")).alias("_folded")).distinct())
+    folded = broadcast_if_small(regions.select(F.lower(F.trim("value")).alias("_folded")).distinct())
     flagged = counted.join(folded, F.lower(F.trim("flair")) == folded["_folded"], "left")
     return flagged.select("flair", "rows", F.col("_folded").isNotNull().alias("trimmed_case_match"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumsense.functions.columns import SAMPLE_SALT, label_indicator, strip_id_prefix, unit_hash
+from forumsense.operators.sizing import broadcast_if_small
 from forumsense.schemas import COMMENT_COLUMNS
 
 # Polarity names, the label code that marks each, in output order.
@@ -71,10 +72,11 @@ def restrict_to_regions(df: DataFrame, regions: DataFrame, key: str = "author_fl
                         out: str = "state") -> DataFrame:
     """Keep rows whose ``key`` equals a region name exactly, renamed to ``out``.
 
-    The region list is a fixed, 51-row table, so it is broadcast and the
-    filter runs map-side: free-text flairs are never shuffled.
+    The region list is a small table (51 names), so after a size check it is
+    broadcast and the filter runs map-side: free-text flairs are never
+    shuffled. A region table beyond the broadcast limit is joined normally.
     """
-    names = F.broadcast(regions.select(F.col("value").alias("_region")).distinct())
+    names = broadcast_if_small(regions.select(F.col("value").alias("_region")).distinct())
     kept = df.join(names, df[key] == names["_region"], "left_semi")
     return kept.withColumnRenamed(key, out)
 

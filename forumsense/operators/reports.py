@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumsense.functions.columns import epoch_to_date, scale_intensity
+from forumsense.operators.sizing import broadcast_if_small
 from forumsense.operators.relational import restrict_to_regions
 
 # Days removed from the charted daily series: the crawl's last, partial day.
@@ -138,7 +139,7 @@ def all_rates(scored: DataFrame, regions: DataFrame, tz: str = "UTC") -> DataFra
     belongs to. The flair is mapped to a region name with a broadcast of the
     fixed region list, so no separate pass is needed for the state report.
     """
-    names = F.broadcast(regions.select(F.col("value").alias("_region")).distinct())
+    names = broadcast_if_small(regions.select(F.col("value").alias("_region")).distinct())
     keyed = (scored.join(names, scored["author_flair_text"] == names["_region"], "left")
              .select(epoch_to_date("created_utc", tz).alias("date"),
                      F.col("_region").alias("state"),

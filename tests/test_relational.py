@@ -149,3 +149,18 @@ def test_builtin_regions_feed_the_state_filter(spark):
     c = _comments(spark, [dict(id="1", author_flair_text="Wyoming"),
                           dict(id="2", author_flair_text="Puerto Rico")])
     assert [r["state"] for r in R.restrict_to_regions(c, regions).collect()] == ["Wyoming"]
+
+
+def test_broadcast_only_below_the_size_limit(spark):
+    from forumsense.operators.sizing import broadcast_if_small
+    big = spark.range(100000).selectExpr("cast(id as string) k")
+    lookup = spark.range(5).selectExpr("cast(id as string) k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_if_small(lookup, limit=10), "k", "left_semi")
+        plain = big.join(broadcast_if_small(lookup, limit=2), "k", "left_semi")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert hinted.count() == plain.count() == 5
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
