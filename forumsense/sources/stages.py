@@ -23,9 +23,14 @@ from pyspark.sql import functions as F
 _MARKERS = "commits"
 
 
+# Layout version of everything the stages store; raising it makes older stored
+# stages unusable for reuse, so they are rebuilt instead of misread.
+STORE_FORMAT = 2
+
+
 def fingerprint(**params) -> str:
-    """A short, stable digest of a stage's parameters."""
-    text = json.dumps(params, sort_keys=True, default=str)
+    """A short, stable digest of a stage's parameters and the store format."""
+    text = json.dumps({"format": STORE_FORMAT, **params}, sort_keys=True, default=str)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
