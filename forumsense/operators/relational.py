@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumsense.functions.columns import SAMPLE_SALT, label_indicator, strip_id_prefix, unit_hash
-from forumsense.operators.sizing import broadcast_if_small
+from forumsense.operators.sizing import broadcast_if_small, fits_broadcast
 from forumsense.schemas import COMMENT_COLUMNS
 
 # Polarity names, the label code that marks each, in output order.
@@ -153,14 +153,26 @@ def latest_versions(comments: DataFrame, key: str = "id",
 
 def merge_versions(current: DataFrame, increment: DataFrame, key: str = "id",
                    version: str = "retrieved_on") -> DataFrame:
-    """Upsert ``increment`` into ``current`` by key.
+    """Upsert ``increment`` into ``current`` (one row per key) by key.
 
     A row replaces the stored one only when its version is greater; new keys
     are inserted and nothing is deleted. Merging the same increment again
     gives the same table.
+
+    Only keys present in the increment can change. When their ids fit the
+    broadcast limit, rows of untouched keys pass through a map-side anti-join
+    and only the touched keys' stored rows and the increment are aggregated,
+    so the stored table is never shuffled. A larger increment is merged with
+    one aggregation of the union, which shuffles the stored table once.
     """
-    both = current.unionByName(increment.select(*current.columns))
-    return latest_versions(both, key, version)
+    inc = increment.select(*current.columns)
+    keys = inc.select(key).distinct()
+    if not fits_broadcast(keys):
+        return latest_versions(current.unionByName(inc), key, version)
+    keys = F.broadcast(keys)
+    untouched = current.join(keys, key, "left_anti")
+    touched = current.join(keys, key, "left_semi")
+    return untouched.unionByName(latest_versions(touched.unionByName(inc), key, version))
 
 
 def comment_columns(df: DataFrame) -> DataFrame:

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (counts at most ``limit + 1``)."""
+    return df.limit(limit + 1).count() <= limit
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged.
 
@@ -16,6 +21,4 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     list), never over the large table it is joined to. Beyond the limit the
     join is left to Spark, which shuffles both sides.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, limit) else df

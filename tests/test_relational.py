@@ -164,3 +164,13 @@ def test_broadcast_only_below_the_size_limit(spark):
         assert hinted.count() == plain.count() == 5
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_merge_takes_both_paths_alike(spark, monkeypatch):
+    from forumsense.operators import sizing
+    c = _comments(spark, [dict(id=f"k{i % 30}", retrieved_on=i, body=f"v{i}") for i in range(90)])
+    base, inc = R.latest_versions(c.where("retrieved_on < 50")), c.where("retrieved_on >= 40")
+    broadcast_path = sorted(R.merge_versions(base, inc).collect())
+    monkeypatch.setattr(R, "fits_broadcast", lambda df, limit=sizing.BROADCAST_ROW_LIMIT: False)
+    shuffle_path = sorted(R.merge_versions(base, inc).collect())
+    assert broadcast_path == shuffle_path == sorted(R.latest_versions(c).collect())
