@@ -58,7 +58,8 @@ KEPT_CONTRACTIONS = "|".join(re.escape(v) for v in CONTRACTIONS if re.fullmatch(
 # Step 3 matches only at a special character: it is deleted unless a word
 # character precedes it and word characters up to a space follow. Step 5 looks
 # ahead for an apostrophe before trying the contraction list, so words without
-# one cost a single check.
+# one cost a single check; its word edges are explicit ASCII look-arounds,
+# because Java's \b also counts non-ASCII letters as word characters.
 CLEANING_STEPS = (
     (r"(?U)[\s\x1c-\x1f]+", " "),
     (r"http\S+", ""),
@@ -66,7 +67,7 @@ CLEANING_STEPS = (
     (r"(?<!\w)" + _SPECIAL + "|" + _SPECIAL + r"(?!\w+ )", ""),
     (r"(^| )[-'](\w)", "$1$2"),
     (r"(\w)[-'] ", "$1 "),
-    (r"\b(?=\w+')(?:(" + KEPT_CONTRACTIONS + r")\b|(\w+)'(\w+))", "$1$2$3"),
+    (r"(?<!\w)(?=\w+')(?:(" + KEPT_CONTRACTIONS + r")(?!\w)|(\w+)'(\w+))", "$1$2$3"),
     (r" tis ", " 'tis "),
     (r"^tis ", "'tis "),
     (r" ol ", " 'ol "),

@@ -41,6 +41,10 @@ CLEAN_CASES = [
     (None, None),
     ("x\u001fy z\u0085w", "x y z w"),
     ("\U0001F600 fine \U0001F600", "fine"),
+    # word edges are ASCII: a kept accent does not extend the contraction
+    ("o'clock\u00e9a x", "o'clock\u00e9a x"),
+    ("can't\u00e9 x", "can't x"),
+    ("can't\u00e9t x", "can't\u00e9t x"),
 ]
 
 # (input, unigrams, bigrams, trigrams, ngrams)
@@ -119,3 +123,25 @@ def test_clean_json_corpus_from_files(spark):
     assert got["b"]["parsed_text"] is None
     assert got["c"]["parsed_text"] == "see now"
     assert all(ord(ch) < 128 for r in got.values() for ch in (r["parsed_text"] or ""))
+
+
+def test_cleaner_agrees_with_duckdb_on_random_text(spark):
+    import random
+    import duckdb
+    from forumsense.plans.duckdb_sql import clean_sql
+    # Upper-case dotted I and Greek sigma are left out: the two engines lower-case them differently.
+    atoms = ["a", "B", "z", "9", "_", " ", "  ", "\t", "\n", "\u00a0", "\u2003", "\u3000", "\x1c",
+             "\x85", "\u200b", "\u00e9", "\u00ef", "\u00df", "\U0001F600", "\u2019", "'", "-", "--",
+             ".", ",", ";", ":", "!", "?", "/", "&gt;", "&amp;", "http://x.y/z", "www.a.b", "HTTP://Q",
+             "don't", "Don't", "can't", "o'clock", "tis", "ol", " tis ", " ol ", "rock'n'roll", "we'd've",
+             "x/y", "3.14", "(", ")", "[", "]", "\\", "$1", "*"]
+    rnd = random.Random(5)
+    rows = [(i, "".join(rnd.choice(atoms) for _ in range(rnd.randint(0, 25)))) for i in range(2000)]
+    got = dict(spark.createDataFrame(rows, "i int, body string")
+               .select("i", T.clean_text("body")).collect())
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (i INTEGER, body VARCHAR)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", rows)
+    want = dict(con.sql(f"SELECT i, {clean_sql('body')} FROM t").fetchall())
+    bad = [(rows[i][1], got[i], want[i]) for i in got if got[i] != want[i]]
+    assert not bad, bad[:3]
