@@ -174,3 +174,18 @@ def test_merge_takes_both_paths_alike(spark, monkeypatch):
     monkeypatch.setattr(R, "fits_broadcast", lambda df, limit=sizing.BROADCAST_ROW_LIMIT: False)
     shuffle_path = sorted(R.merge_versions(base, inc).collect())
     assert broadcast_path == shuffle_path == sorted(R.latest_versions(c).collect())
+
+
+def test_split_and_sample_unchanged_by_partitioning(spark):
+    import random
+    rnd = random.Random(9)
+    rows = [(f"id{rnd.randint(0, 300)}", "b", rnd.choice(["1", "-1", "0", None])) for _ in range(600)]
+    df = spark.createDataFrame(rows, "id string, body string, labeldjt string")
+    a = sorted(R.split_labelled_rows(df.coalesce(1)).collect(), key=str)
+    b = sorted(R.split_labelled_rows(df.repartition(13, "labeldjt")).collect(), key=str)
+    assert a == b
+    # each (row, polarity) is in exactly one half, and both halves together are all rows
+    assert len(a) == 2 * len(rows)
+    for polarity in ("positive", "negative"):
+        halves = [r["half"] for r in a if r["polarity"] == polarity]
+        assert set(halves) <= {"train", "test"} and len(halves) == len(rows)
