@@ -12,13 +12,25 @@ from forumsense.sources import ingest
 
 @dataclass(frozen=True)
 class InputFolder:
-    """A folder holding ``comments``, ``submissions``, ``hand_labels`` and ``state_names``."""
+    """A folder holding ``comments``, ``submissions``, ``hand_labels`` and ``state_names``.
+
+    By default each table is ``<root>/<table>.<ext>``. ``files`` names a
+    table's file explicitly instead (relative to ``root`` or absolute), for
+    raw crawls such as ``comments.json.bz2``, ``submissions.json.bz2`` and a
+    ``labels.csv``; the format follows each file's extension.
+    """
 
     root: str
     ext: str = "parquet"
+    files: tuple[tuple[str, str], ...] = ()
 
     def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}.{self.ext}"
+        named = dict(self.files).get(table)
+        if named is None:
+            return f"{self.root.rstrip('/')}/{table}.{self.ext}"
+        if "://" in named or named.startswith("/"):
+            return named
+        return f"{self.root.rstrip('/')}/{named}"
 
     def comments(self, spark: SparkSession) -> DataFrame:
         return ingest.read_comments(spark, self.path("comments"))

@@ -133,3 +133,29 @@ def test_daily_series_parses_dates_in_order(spark):
                                    "date string, Positive double, Negative double")
     out = daily_series(report).collect()
     assert [str(r["date"]) for r in out] == ["2018-11-06", "2018-11-07"]
+
+
+def test_stage_raw_files_of_mixed_formats(spark):
+    from forumsense.plans.inputs import InputFolder
+    from forumsense.plans.pipeline import stage_raw_inputs, staged_summary
+    from forumsense.schemas import SUBMISSIONS
+    root = fresh_dir(spark, "test-raw")
+    comments = spark.createDataFrame([("a", "t3_s", "t3_s", "u", 1, "hi", None, 1, 0, 0, None, 1),
+                                      ("b", None, "t1_a", None, None, None, "Ohio", None, 1, 0, 2, 3)],
+                                     COMMENTS)
+    comments.write.option("compression", "bzip2").json(f"{root}/comments.json.bz2")
+    spark.createDataFrame([("s", "T", 3, 1, "p", 2, "self.forum", False)], SUBMISSIONS) \
+        .write.option("compression", "bzip2").json(f"{root}/submissions.json.bz2")
+    # Made-up label rows for the test, with a padded code.
+    (spark.createDataFrame([("a", " 1"), ("b", "-1")], "Input_id string, labeldjt string")
+        .coalesce(1).write.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+        .csv(f"{root}/labels.csv"))
+    inputs = InputFolder(root, files=(("comments", "comments.json.bz2"),
+                                      ("submissions", "submissions.json.bz2"),
+                                      ("hand_labels", "labels.csv")))
+    staged, reused = stage_raw_inputs(spark, inputs, fresh_dir(spark, "test-raw-staged"))
+    assert not any(reused.values())
+    counts = {r["table_name"]: (r["rows"], r["columns"]) for r in staged_summary(spark, staged).collect()}
+    assert counts == {"comments": (2, 12), "submissions": (1, 8), "hand_labels": (2, 2)}
+    assert sorted(staged["comments"].collect(), key=str) == sorted(comments.collect(), key=str)
+    assert {r["labeldjt"] for r in staged["hand_labels"].collect()} == {" 1", "-1"}
