@@ -108,6 +108,20 @@ def polarity_labels(labels: DataFrame, label_col: str = "labeldjt") -> DataFrame
                   .withColumn("negative", label_indicator(label_col, "-1")))
 
 
+def sample_rows(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
+    """A seeded Bernoulli sample for tables without a key to hash.
+
+    Repeatable for the same input partitioning only; prefer ``sample_by_key``
+    whenever rows have an id.
+    """
+    return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+
+
+def split_rows(df: DataFrame, weights=(0.5, 0.5), seed: int = 42) -> list[DataFrame]:
+    """A seeded random split for tables without a key to hash (``randomSplit``)."""
+    return df.randomSplit(list(weights), seed=seed)
+
+
 def per_polarity(rows: DataFrame, label_col: str = "labeldjt") -> DataFrame:
     """One row per input row and polarity, with its 0/1 ``label``.
 

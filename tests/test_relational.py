@@ -189,3 +189,13 @@ def test_split_and_sample_unchanged_by_partitioning(spark):
     for polarity in ("positive", "negative"):
         halves = [r["half"] for r in a if r["polarity"] == polarity]
         assert set(halves) <= {"train", "test"} and len(halves) == len(rows)
+
+
+def test_keyless_sample_and_split(spark):
+    df = spark.range(2000).coalesce(2)
+    sample = R.sample_rows(df, 0.1, seed=3)
+    assert 100 < sample.count() < 300
+    assert sorted(sample.collect()) == sorted(R.sample_rows(df, 0.1, seed=3).collect())
+    a, b = R.split_rows(df, (0.5, 0.5), seed=3)
+    ids_a, ids_b = {r[0] for r in a.collect()}, {r[0] for r in b.collect()}
+    assert not ids_a & ids_b and len(ids_a | ids_b) == 2000
