@@ -3,18 +3,20 @@
 Each upsert writes a complete new version folder and then commits a marker
 naming it, so readers only ever see finished versions and a failed upsert
 leaves the last good version in place. Markers carry a tag (for example a
-stream batch id) so a replayed batch is recognised and skipped. Versions are
+stream batch id) so a replayed batch is recognised and skipped. Finding the
+newest version or a tag reads the marker listing, not every marker, so a
+long-running stream does not slow down as commits pile up. Versions are
 never overwritten or deleted here.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumsense.operators.relational import latest_versions, merge_versions
 
@@ -26,23 +28,28 @@ class CurrentTable:
                  version: str = "retrieved_on"):
         self.spark, self.folder, self.key, self.version = spark, folder.rstrip("/"), key, version
 
-    def _markers(self) -> DataFrame | None:
+    # Each commit marker lives in its own folder named "<commit time, 20 digits>-<tag digest>",
+    # so the newest commit is found from the file listing alone and a tag by its name.
+    def _marker_files(self, pattern: str = "*") -> list[str]:
         try:
             return (self.spark.read.schema(_MARKER_SCHEMA)
-                    .option("recursiveFileLookup", "true").json(f"{self.folder}/commits"))
+                    .json(f"{self.folder}/commits/{pattern}").inputFiles())
         except AnalysisException:
-            return None
+            return []
+
+    @staticmethod
+    def _digest(tag: str) -> str:
+        return hashlib.sha256(tag.encode("utf-8")).hexdigest()[:24]
 
     def latest_version(self) -> str | None:
-        m = self._markers()
-        if m is None:
+        files = [f for f in self._marker_files() if f.endswith(".json")]
+        if not files:
             return None
-        row = m.orderBy(F.desc("committed_at")).select("version").first()
-        return row["version"] if row else None
+        newest = max(files, key=lambda f: f.rsplit("/", 2)[-2])
+        return self.spark.read.schema(_MARKER_SCHEMA).json(newest).first()["version"]
 
     def has_tag(self, tag: str) -> bool:
-        m = self._markers()
-        return m is not None and not m.where(F.col("tag") == tag).isEmpty()
+        return bool(self._marker_files(f"*-{self._digest(tag)}"))
 
     def read(self) -> DataFrame:
         v = self.latest_version()
@@ -54,8 +61,8 @@ class CurrentTable:
         version = f"{self.folder}/versions/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(version)
         marker = self.spark.createDataFrame([(version, tag, time.time())], _MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(
-            f"{self.folder}/commits/{uuid.uuid4().hex}")
+        name = f"{time.time_ns():020d}-{self._digest(tag)}"
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/{name}")
 
     def create(self, base: DataFrame, tag: str = "base") -> None:
         """Store the current table of a first batch: one row per key, newest version."""
