@@ -9,17 +9,14 @@ new state version and commits it (see ``CurrentTable`` for the scheme).
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumsense.functions.columns import epoch_to_date
 from forumsense.sources.files import write_report
-
-_MARKER_SCHEMA = "version string, committed_at double"
+from forumsense.sources.markers import newest_target, write_marker
 
 
 def day_totals(scored: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -39,13 +36,7 @@ class DailyState:
         self.spark, self.folder, self.tz = spark, folder.rstrip("/"), tz
 
     def _current(self) -> str | None:
-        try:
-            m = (self.spark.read.schema(_MARKER_SCHEMA).option("recursiveFileLookup", "true")
-                 .json(f"{self.folder}/commits"))
-        except AnalysisException:
-            return None
-        row = m.orderBy(F.desc("committed_at")).select("version").first()
-        return row["version"] if row else None
+        return newest_target(self.spark, f"{self.folder}/commits")
 
     def totals(self) -> DataFrame:
         v = self._current()
@@ -60,8 +51,7 @@ class DailyState:
                                             for c in ("pos_sum", "neg_sum", "rows")])
         version = f"{self.folder}/versions/{uuid.uuid4().hex}"
         merged.coalesce(1).write.mode("errorifexists").parquet(version)
-        marker = self.spark.createDataFrame([(version, time.time())], _MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/{uuid.uuid4().hex}")
+        write_marker(self.spark, f"{self.folder}/commits", version, "fold")
 
     def report(self) -> DataFrame:
         """The refreshed daily report: ``date, Positive, Negative``."""

@@ -11,45 +11,23 @@ never overwritten or deleted here.
 
 from __future__ import annotations
 
-import hashlib
-import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forumsense.operators.relational import latest_versions, merge_versions
-
-_MARKER_SCHEMA = "version string, tag string, committed_at double"
-
+from forumsense.sources.markers import has_tag, newest_target, write_marker
 
 class CurrentTable:
     def __init__(self, spark: SparkSession, folder: str, key: str = "id",
                  version: str = "retrieved_on"):
         self.spark, self.folder, self.key, self.version = spark, folder.rstrip("/"), key, version
 
-    # Each commit marker lives in its own folder named "<commit time, 20 digits>-<tag digest>",
-    # so the newest commit is found from the file listing alone and a tag by its name.
-    def _marker_files(self, pattern: str = "*") -> list[str]:
-        try:
-            return (self.spark.read.schema(_MARKER_SCHEMA)
-                    .json(f"{self.folder}/commits/{pattern}").inputFiles())
-        except AnalysisException:
-            return []
-
-    @staticmethod
-    def _digest(tag: str) -> str:
-        return hashlib.sha256(tag.encode("utf-8")).hexdigest()[:24]
-
     def latest_version(self) -> str | None:
-        files = [f for f in self._marker_files() if f.endswith(".json")]
-        if not files:
-            return None
-        newest = max(files, key=lambda f: f.rsplit("/", 2)[-2])
-        return self.spark.read.schema(_MARKER_SCHEMA).json(newest).first()["version"]
+        return newest_target(self.spark, f"{self.folder}/commits")
 
     def has_tag(self, tag: str) -> bool:
-        return bool(self._marker_files(f"*-{self._digest(tag)}"))
+        return has_tag(self.spark, f"{self.folder}/commits", tag)
 
     def read(self) -> DataFrame:
         v = self.latest_version()
@@ -60,9 +38,7 @@ class CurrentTable:
     def _write(self, df: DataFrame, tag: str) -> None:
         version = f"{self.folder}/versions/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(version)
-        marker = self.spark.createDataFrame([(version, tag, time.time())], _MARKER_SCHEMA)
-        name = f"{time.time_ns():020d}-{self._digest(tag)}"
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.folder}/commits/{name}")
+        write_marker(self.spark, f"{self.folder}/commits", version, tag)
 
     def create(self, base: DataFrame, tag: str = "base") -> None:
         """Store the current table of a first batch: one row per key, newest version."""

@@ -12,20 +12,19 @@ from __future__ import annotations
 
 import hashlib
 import json
-import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from forumsense.sources.markers import newest_target, write_marker
 
 _MARKERS = "commits"
 
 
 # Layout version of everything the stages store; raising it makes older stored
 # stages unusable for reuse, so they are rebuilt instead of misread.
-STORE_FORMAT = 2
+STORE_FORMAT = 3
 
 
 def fingerprint(**params) -> str:
@@ -36,15 +35,7 @@ def fingerprint(**params) -> str:
 
 def committed_attempt(spark: SparkSession, stage_dir: str, fp: str) -> str | None:
     """The folder of the newest finished attempt with fingerprint ``fp``, if any."""
-    try:
-        markers = (spark.read.schema("attempt string, fingerprint string, committed_at double")
-                   .option("recursiveFileLookup", "true")
-                   .json(f"{stage_dir}/{_MARKERS}"))
-        row = (markers.where(F.col("fingerprint") == fp)
-               .orderBy(F.desc("committed_at")).select("attempt").first())
-    except AnalysisException:
-        return None
-    return row["attempt"] if row else None
+    return newest_target(spark, f"{stage_dir}/{_MARKERS}", fp)
 
 
 def new_attempt(stage_dir: str) -> str:
@@ -53,10 +44,7 @@ def new_attempt(stage_dir: str) -> str:
 
 def commit(spark: SparkSession, stage_dir: str, attempt: str, fp: str) -> None:
     """Record that ``attempt`` finished; called only after its write returned."""
-    marker = spark.createDataFrame([(attempt, fp, time.time())],
-                                   "attempt string, fingerprint string, committed_at double")
-    marker.coalesce(1).write.mode("errorifexists").json(
-        f"{stage_dir}/{_MARKERS}/{uuid.uuid4().hex}")
+    write_marker(spark, f"{stage_dir}/{_MARKERS}", attempt, fp)
 
 
 def load_or_compute(spark: SparkSession, stage_dir: str, build: Callable[[], DataFrame],
