@@ -159,3 +159,14 @@ def test_stage_raw_files_of_mixed_formats(spark):
     assert counts == {"comments": (2, 12), "submissions": (1, 8), "hand_labels": (2, 2)}
     assert sorted(staged["comments"].collect(), key=str) == sorted(comments.collect(), key=str)
     assert {r["labeldjt"] for r in staged["hand_labels"].collect()} == {" 1", "-1"}
+
+
+def test_markers_find_newest_and_tags(spark):
+    from forumsense.sources.markers import has_tag, newest_target, write_marker
+    folder = fresh_dir(spark, "test-markers")
+    assert newest_target(spark, folder) is None and not has_tag(spark, folder, "a")
+    for i, tag in enumerate(["a", "b", "a", "c"]):
+        write_marker(spark, folder, f"target-{i}", tag)
+    assert newest_target(spark, folder) == "target-3"
+    assert newest_target(spark, folder, "a") == "target-2"
+    assert has_tag(spark, folder, "b") and not has_tag(spark, folder, "zzz")
