@@ -368,3 +368,20 @@ def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.avg("p_pos").alias("mean_p_pos"), F.avg("p_neg").alias("mean_p_neg"),
         F.avg("pos").alias("Positive"), F.avg("neg").alias("Negative"))
+
+
+def sentiment_by_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative shares per US state and day, by the trained classifiers.
+
+    Shows whether a heavy news day moves states differently. The flair is
+    matched exactly against the region list first, so free-text flairs never
+    reach the shuffle; the (state, day) groups are pre-aggregated map-side.
+    """
+    i = _inputs(data_dir)
+    models = trained_models(spark, data_dir)
+    joined = scoring.joined_for_scoring(i.comments(spark), i.submissions(spark))
+    in_regions = R.restrict_to_regions(joined, i.regions(spark))
+    scored = scoring.score_joined(in_regions, models)
+    return scored.groupBy("state", C.epoch_to_date("created_utc").alias("date")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("pos").alias("Positive"),
+        F.avg("neg").alias("Negative"))
