@@ -124,14 +124,21 @@ def vocabulary_is_complete(model: CountVectorizerModel) -> bool:
 def training_terms(labelled: DataFrame, model: CountVectorizerModel) -> DataFrame:
     """``id, polarity, label, terms``: sorted distinct vocabulary terms per labelled row.
 
-    ``model`` must be the vocabulary fitted on these labelled rows. When it kept
-    every term, a row's terms are simply its own distinct terms, computed in
-    the row. Otherwise each row's distinct terms are looked up in the
+    ``labelled`` holds ``id, labeldjt`` and either ``ngrams`` (the stored
+    labelled terms) or ``body``. ``model`` must be the vocabulary fitted on
+    these labelled rows. When it kept every term, a row's terms are simply its
+    own distinct terms, computed in the row. Otherwise each row's distinct terms are looked up in the
     broadcast vocabulary (bounded by the cap) and gathered back by a compact
     row key -- id, raw label and a SHA-256 digest of the body -- so the body
     itself never travels with the exploded terms. Identical labelled rows are
     collapsed with a count first and replicated back at the end.
     """
+    if vocabulary_is_complete(model) and "ngrams" in labelled.columns:
+        # Stored labelled terms: one projection per row, no cleaning and no shuffle.
+        terms = labelled.withColumn("terms", F.array_sort(F.array_distinct("ngrams")))
+        return per_polarity(terms).select("id", "polarity", "label", "terms")
+    if "body" not in labelled.columns:
+        raise ValueError("a capped vocabulary needs the labelled rows with their body")
     base = labelled.groupBy("id", "labeldjt", "body").agg(F.count(F.lit(1)).alias("_copies"))
     rows = add_ngrams(base).withColumn("_body_key", F.sha2("body", 256)).drop("body")
     if vocabulary_is_complete(model):

@@ -212,6 +212,8 @@ def vectorize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, polarity, label, terms`` per labelled row and polarity (tables stored)."""
     models = trained_models(spark, data_dir)
+    if M.vocabulary_is_complete(models.vocabulary):
+        return M.training_terms(models.labelled(spark), models.vocabulary)
     return M.training_terms(_labelled(spark, data_dir), models.vocabulary)
 
 

@@ -106,3 +106,13 @@ def test_training_terms_with_a_capped_vocabulary(spark):
         for r in rows:
             want = sorted({t for t in bags[r["id"]] if allowed is None or t in allowed})
             assert r["terms"] == want
+
+
+def test_training_terms_from_stored_terms_equal_body_path(spark):
+    labelled = _toy_corpus(spark, n=50, seed=8)
+    labelled = labelled.unionByName(labelled.limit(4))
+    terms = add_ngrams(labelled).select("id", "labeldjt", "ngrams")
+    vocab = M.fit_vocabulary(terms)
+    from_terms = sorted(M.training_terms(terms, vocab).collect(), key=str)
+    from_body = sorted(M.training_terms(labelled, vocab).collect(), key=str)
+    assert from_terms == from_body and len(from_terms) == 2 * labelled.count()
