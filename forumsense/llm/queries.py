@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumsense.llm import bpe_automaton, packing, quality_rules, secrets
+from forumsense.llm import (bpe_automaton, nearest, packing, quality_classifier, quality_rules,
+                            repeated_passages, secrets, similar_texts, training_order, url_reputation)
+from forumsense.llm.words import WHITE
+from forumsense.session import fresh_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +54,46 @@ def round_trip_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = bpe_automaton.encode_and_decode(_table(spark, data_dir, "documents"))
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path and verdict, by rule or by its host's reputation."""
+    pages, labels = _table(spark, data_dir, "pages"), _table(spark, data_dir, "labels")
+    judged = url_reputation.judge_pages(
+        pages.select("page_id", "url"), url_reputation.outcomes_of_labels(pages, labels))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_bound")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document recurs elsewhere, and a digest of the words that are left."""
+    kept = repeated_passages.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    white = WHITE.decode()
+    words = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), white, " " * len(white)),
+                                   " "), "")
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return nearest.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def write_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as binary token shards in a shuffled order, and where each one lies."""
+    return training_order.write_shards(_table(spark, data_dir, "documents"),
+                                       fresh_dir(spark, "token-shards"), key=20240229)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score by a classifier that never saw the held-out ids."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_classifier.fit_classifier(docs, _table(spark, data_dir, "labels"))
+    return quality_classifier.score(docs, model).select(
+        "doc_id", quality_classifier.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= quality_classifier.KEEP_FROM).cast("int").alias("predicted"))
+
+
+def group_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents connected by sharing nine tenths of their three-word sequences."""
+    return similar_texts.group_similar(_table(spark, data_dir, "documents"), words=3, percent=90)

@@ -163,6 +163,31 @@ class TrigramIndex:
         return np.unique(np.concatenate(found)).tolist()
 
 
+class Scanner:
+    """The rules, compiled, with their trigram queries."""
+
+    def __init__(self, rules: tuple[Rule, ...]):
+        self.plan = [(i, r, r.compiled(), trigram_query(r)) for i, r in enumerate(rules)]
+        self.wanted = np.zeros(1 << 24, dtype=bool)
+        asked = {t for _, _, _, q in self.plan if q for together in q for t in together}
+        self.wanted[[_code(t) for t in asked]] = True
+
+    def spans(self, texts: list[str | None]) -> list[list[dict]]:
+        """``kind, start, end`` of the secrets of each text."""
+        texts = [t or "" for t in texts]
+        out: list[list[dict]] = []
+        for a, b in text_blocks(texts):
+            block = texts[a:b]
+            index = TrigramIndex(block, self.wanted)
+            found: list[list] = [[] for _ in block]
+            for i, rule, pattern, query in self.plan:
+                for t in index.texts_with(query):
+                    found[t] += [(m.start(), i, rule.kind, m.end()) for m in pattern.finditer(block[t])
+                                 if len(m[rule.group]) >= rule.least]
+            out += [[{"kind": k, "start": s, "end": e} for s, _, k, e in sorted(x)] for x in found]
+        return out
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The secrets of every text: ``doc_id, spans``.
 
@@ -173,36 +198,40 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan = [(i, r, r.compiled(), trigram_query(r)) for i, r in enumerate(rules)]
-        wanted = np.zeros(1 << 24, dtype=bool)
-        wanted[[_code(t) for _, _, _, q in plan if q for together in q for t in together]] = True
+        scanner = Scanner(rules)
         kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
         for batch in batches:
-            ids, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in text_blocks(texts):
-                block = texts[a:b]
-                index = TrigramIndex(block, wanted)
-                spans: list[list] = [[] for _ in block]
-                for i, rule, pattern, query in plan:
-                    for t in index.texts_with(query):
-                        spans[t] += [(m.start(), i, rule.kind, m.end())
-                                     for m in pattern.finditer(block[t])
-                                     if len(m[rule.group]) >= rule.least]
-                rows = [[{"kind": k, "start": s, "end": e} for s, _, k, e in sorted(x)] for x in spans]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(a, b - a), pa.array(rows, pa.list_(kind))], ["doc_id", "spans"])
+            spans = scanner.spans(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(spans, pa.list_(kind))], ["doc_id", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         search, "doc_id long, spans array<struct<kind:string,start:long,end:long>>")
 
 
-def redact(text: str | None, spans: list[dict], mark: str = "[{kind}]") -> str | None:
-    """``text`` with every span replaced by its kind; overlapping spans become one."""
+def redact(text: str | None, spans: list[dict]) -> str | None:
+    """``text`` with ``[kind]`` in place of every span; overlapping spans become one."""
     if text is None or not spans:
         return text
     out, at = [], 0
     for s in spans:
         if s["start"] >= at:
-            out += [text[at:s["start"]], mark.format(kind=s["kind"])]
+            out += [text[at:s["start"]], f"[{s['kind']}]"]
         at = max(at, s["end"])
     return "".join(out) + text[at:]
+
+
+def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by its kind; all else stays as it is."""
+    names = docs.columns
+    at = names.index("text")
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = Scanner(rules)
+        for batch in batches:
+            texts = batch.column(at).to_pylist()
+            columns = batch.columns
+            columns[at] = pa.array(map(redact, texts, scanner.spans(texts)), pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return docs.mapInArrow(replace, docs.schema)

@@ -51,7 +51,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for each pair; equal ranges hash equally anywhere."""
     power, inverse = _power_tables(len(values) + 1)
     total = np.empty(len(values) + 1, dtype=np.uint64)
@@ -82,7 +82,7 @@ class Words:
         if m <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         at = np.flatnonzero(self.text[:m] == self.text[n - 1:])
-        return at, _range_hashes(self.hash, at, at + n)
+        return at, range_hashes(self.hash, at, at + n)
 
 
 def words_of(texts: list[str | None], lower: bool = False) -> Words:
@@ -99,7 +99,7 @@ def words_of(texts: list[str | None], lower: bool = False) -> Words:
     first = np.concatenate([[0], np.searchsorted(start, ends_of_texts)]).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     values = (_LOWER_VALUES if lower else _BYTE_VALUES)[raw]
-    return Words(data, start, end, text, first, _range_hashes(values, start, end))
+    return Words(data, start, end, text, first, range_hashes(values, start, end))
 
 
 def text_blocks(texts: list[str | None], size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
