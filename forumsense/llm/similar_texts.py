@@ -30,7 +30,7 @@ PERCENT = 80
 ORDERS_PER_FILTER = 3
 MISSED = 1e-11
 # Shingles that a task compares at once; a cluster with more is dealt out in blocks.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 250_000
 
 
 def filters_needed(percent: int, orders: int = ORDERS_PER_FILTER, missed: float = MISSED) -> int:
