@@ -68,10 +68,7 @@ CLEANING_STEPS = (
     (r"(^| )[-'](\w)", "$1$2"),
     (r"(\w)[-'] ", "$1 "),
     (r"(?<!\w)(?=\w+')(?:(" + KEPT_CONTRACTIONS + r")(?!\w)|(\w+)'(\w+))", "$1$2$3"),
-    (r" tis ", " 'tis "),
-    (r"^tis ", "'tis "),
-    (r" ol ", " 'ol "),
-    (r"^ol ", "'ol "),
+    (r"(?<![^ ])(tis|ol)(?= )", "'$1"),
 )
 TOKEN_PATTERN = r"[^ .,!?;:]+|[.,!?;:]"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forumsense.functions.columns import epoch_to_date
 from forumsense.sources.files import write_report
-from forumsense.sources.markers import newest_target, write_marker
+from forumsense.sources.markers import has_tag, newest_target, write_marker
 
 
 def day_totals(scored: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -44,14 +44,22 @@ class DailyState:
             return self.spark.createDataFrame([], "date date, pos_sum bigint, neg_sum bigint, rows bigint")
         return self.spark.read.parquet(v)
 
-    def fold_in(self, scored_batch: DataFrame) -> None:
-        """Add a batch's per-day totals to the stored state and store the sum."""
+    def fold_in(self, scored_batch: DataFrame, tag: str | None = None) -> bool:
+        """Add a batch's per-day totals to the stored state and store the sum.
+
+        Returns False (and changes nothing) when ``tag`` was already folded in,
+        so a retried batch counts once.
+        """
+        if tag is not None and has_tag(self.spark, f"{self.folder}/commits", tag):
+            return False
         both = self.totals().unionByName(day_totals(scored_batch, self.tz))
         merged = both.groupBy("date").agg(*[F.sum(c).cast("bigint").alias(c)
                                             for c in ("pos_sum", "neg_sum", "rows")])
         version = f"{self.folder}/versions/{uuid.uuid4().hex}"
         merged.coalesce(1).write.mode("errorifexists").parquet(version)
-        write_marker(self.spark, f"{self.folder}/commits", version, "fold")
+        write_marker(self.spark, f"{self.folder}/commits", version,
+                     tag or uuid.uuid4().hex)
+        return True
 
     def report(self) -> DataFrame:
         """The refreshed daily report: ``date, Positive, Negative``."""

@@ -99,60 +99,32 @@ def labelled_terms(labelled: DataFrame) -> DataFrame:
     return add_ngrams(labelled)
 
 
-def training_rows(labelled: DataFrame, model: CountVectorizerModel) -> DataFrame:
+def training_rows(terms: DataFrame, model: CountVectorizerModel, folds: int = FOLDS) -> DataFrame:
     """``id, polarity, label, half, fold, features``: both polarities' training data.
 
-    ``half`` is the per-polarity train/test split; ``fold`` (0-4) is the
-    cross-validation fold of the id.
+    ``terms`` holds ``id, labeldjt, ngrams``. ``half`` is the per-polarity
+    train/test split; ``fold`` is the cross-validation fold of the id.
     """
-    vectors = vectorize(labelled_terms(labelled), model).select("id", "labeldjt", "features")
-    split = split_labelled_rows(vectors)
-    fold = F.floor(unit_hash("id", FOLD_SALT) * F.lit(FOLDS)).cast("int")
-    return split.withColumn("fold", fold).select(
+    vectors = vectorize(terms, model).select("id", "labeldjt", "features")
+    fold = F.floor(unit_hash("id", FOLD_SALT) * F.lit(folds)).cast("int")
+    return split_labelled_rows(vectors).withColumn("fold", fold).select(
         "id", "polarity", "label", "half", "fold", "features")
 
 
-def vocabulary_is_complete(model: CountVectorizerModel) -> bool:
-    """True when the vocabulary kept every term of the rows it was fitted on.
-
-    With a document-frequency floor of one row, fewer terms than the cap means
-    nothing was cut off.
-    """
-    return model.getMinDF() <= 1.0 and len(model.vocabulary) < model.getVocabSize()
-
-
-def training_terms(labelled: DataFrame, model: CountVectorizerModel) -> DataFrame:
+def training_terms(terms: DataFrame, model: CountVectorizerModel) -> DataFrame:
     """``id, polarity, label, terms``: sorted distinct vocabulary terms per labelled row.
 
-    ``labelled`` holds ``id, labeldjt`` and either ``ngrams`` (the stored
-    labelled terms) or ``body``. ``model`` must be the vocabulary fitted on
-    these labelled rows. When it kept every term, a row's terms are simply its
-    own distinct terms, computed in the row. Otherwise each row's distinct terms are looked up in the
-    broadcast vocabulary (bounded by the cap) and gathered back by a compact
-    row key -- id, raw label and a SHA-256 digest of the body -- so the body
-    itself never travels with the exploded terms. Identical labelled rows are
-    collapsed with a count first and replicated back at the end.
+    ``terms`` holds ``row_id, id, labeldjt, ngrams``, one ``row_id`` per row.
+    Terms are looked up in the vocabulary, which its cap keeps small enough to
+    broadcast, and gathered back by that key.
     """
-    if vocabulary_is_complete(model) and "ngrams" in labelled.columns:
-        # Stored labelled terms: one projection per row, no cleaning and no shuffle.
-        terms = labelled.withColumn("terms", F.array_sort(F.array_distinct("ngrams")))
-        return per_polarity(terms).select("id", "polarity", "label", "terms")
-    if "body" not in labelled.columns:
-        raise ValueError("a capped vocabulary needs the labelled rows with their body")
-    base = labelled.groupBy("id", "labeldjt", "body").agg(F.count(F.lit(1)).alias("_copies"))
-    rows = add_ngrams(base).withColumn("_body_key", F.sha2("body", 256)).drop("body")
-    if vocabulary_is_complete(model):
-        gathered = rows.withColumn("terms", F.array_sort(F.array_distinct("ngrams")))
-    else:
-        key = ["id", "labeldjt", "_body_key", "_copies"]
-        vocab = F.broadcast(vocabulary_table(labelled.sparkSession, model)
-                            .select("term", F.lit(True).alias("_known")))
-        exploded = rows.select(*key, F.explode_outer(F.array_distinct("ngrams")).alias("term"))
-        gathered = exploded.join(vocab, "term", "left").groupBy(*key).agg(
-            F.array_sort(F.collect_list(F.when(F.col("_known"), F.col("term")))).alias("terms"))
-    copies = gathered.withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
-    return per_polarity(copies).select("id", "polarity", "label", "terms")
+    vocabulary = F.broadcast(vocabulary_table(terms.sparkSession, model)
+                             .select("term", F.lit(True).alias("_known")))
+    key = ["row_id", "id", "labeldjt"]
+    exploded = terms.select(*key, F.explode_outer(F.array_distinct("ngrams")).alias("term"))
+    gathered = exploded.join(vocabulary, "term", "left").groupBy(*key).agg(
+        F.array_sort(F.collect_list(F.when(F.col("_known"), F.col("term")))).alias("terms"))
+    return per_polarity(gathered).select("id", "polarity", "label", "terms")
 
 
 # -------------------------------------------------------------- classifiers

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from forumsense.functions.columns import SAMPLE_SALT, label_indicator, strip_id_prefix, unit_hash
 from forumsense.operators.sizing import broadcast_if_small, fits_broadcast
-from forumsense.schemas import COMMENT_COLUMNS
 
 # Polarity names, the label code that marks each, in output order.
 POLARITIES = (("positive", "1"), ("negative", "-1"))
@@ -188,7 +187,3 @@ def merge_versions(current: DataFrame, increment: DataFrame, key: str = "id",
     touched = current.join(keys, key, "left_semi")
     return untouched.unionByName(latest_versions(touched.unionByName(inc), key, version))
 
-
-def comment_columns(df: DataFrame) -> DataFrame:
-    """The twelve comment columns in their declared order."""
-    return df.select(*COMMENT_COLUMNS)

@@ -10,34 +10,36 @@ out as the Unicode separators plus the control characters Java's Unicode
 
 from __future__ import annotations
 
-from forumsense.functions.text import CLEANING_STEPS, KEPT_CONTRACTIONS, MARKS, TOKEN_PATTERN
+from forumsense.functions.text import KEPT_CONTRACTIONS, MARKS
 
 _SPECIAL = r"[^A-Za-z0-9_.,;:!? '\-]"
-# RE2 has no look-around, so three steps are stated in an equivalent plain form.
-_RE2_STEPS = {
-    0: (r"[\s\pZ\x0b\x1c-\x1f\x85]+", " "),
-    3: (r"(\w" + _SPECIAL + r"\w+ )|" + _SPECIAL, r"\1"),
-    6: (r"\b(" + KEPT_CONTRACTIONS + r")\b|(\w+)'(\w+)", r"\1\2\3"),
-}
+_TOKEN = r"[^ .,!?;:]+|[.,!?;:]"
+# RE2 has no look-around. Where two matches can share a space, a step is stated twice.
+_ELISION = (r"(^| )(tis|ol) ", r"\1'\2 ")
+_STEPS = (
+    (r"[\s\pZ\x0b\x1c-\x1f\x85]+", " "),
+    (r"http\S+", ""),
+    (r"www\.\S+", ""),
+    (r"(\w" + _SPECIAL + r"\w+ )|" + _SPECIAL, r"\1"),
+    (r"(^| )[-'](\w)", r"\1\2"),
+    (r"(\w)[-'] ", r"\1 "),
+    (r"\b(" + KEPT_CONTRACTIONS + r")\b|(\w+)'(\w+)", r"\1\2\3"),
+    _ELISION, _ELISION,
+)
 
 
 def _q(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
-def _re2_replacement(r: str) -> str:
-    return r.replace("$1", r"\1").replace("$2", r"\2").replace("$3", r"\3")
-
-
 def clean_sql(expr: str) -> str:
     """DuckDB expression of the parsed text of ``expr``."""
     out = expr
-    for i, step in enumerate(CLEANING_STEPS):
-        pattern, replacement = _RE2_STEPS.get(i, step)
-        out = f"regexp_replace({out}, {_q(pattern)}, {_q(_re2_replacement(replacement))}, 'g')"
+    for i, (pattern, replacement) in enumerate(_STEPS):
+        out = f"regexp_replace({out}, {_q(pattern)}, {_q(replacement)}, 'g')"
         if i == 0:
             out = f"trim({out})"
-    return f"lower(array_to_string(regexp_extract_all({out}, {_q(TOKEN_PATTERN)}, 0), ' '))"
+    return f"lower(array_to_string(regexp_extract_all({out}, {_q(_TOKEN)}, 0), ' '))"
 
 
 _MARK_LIST = ", ".join(_q(m) for m in MARKS)

@@ -8,6 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forumsense.sources import ingest
+from forumsense.sources.markers import path_is_missing
+
+TABLES = ("comments", "submissions", "hand_labels", "state_names")
 
 
 @dataclass(frozen=True)
@@ -45,9 +48,25 @@ class InputFolder:
         """The region table of the folder, or the built-in list when it has none."""
         try:
             return ingest.read_regions(spark, self.path("state_names"))
-        except AnalysisException:
+        except AnalysisException as e:
+            if not path_is_missing(e):
+                raise
             return ingest.default_regions(spark)
 
-    def key(self) -> str:
+    def file_key(self, spark: SparkSession, table: str) -> str | None:
+        """Names the files of a table with their sizes and times; None if there are none.
+
+        A file replaced in place gives another key. Only the listing is read.
+        """
+        try:
+            files = (spark.read.format("binaryFile").load(self.path(table))
+                     .select("path", "length", "modificationTime").collect())
+        except AnalysisException as e:
+            if not path_is_missing(e):
+                raise
+            return None
+        return repr(sorted((f["path"], f["length"], str(f["modificationTime"])) for f in files))
+
+    def key(self, spark: SparkSession) -> str:
         """Identifies these inputs when deciding whether a stored stage can be reused."""
-        return self.root.rstrip("/")
+        return repr([(t, self.path(t), self.file_key(spark, t)) for t in TABLES])

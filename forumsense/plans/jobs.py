@@ -189,7 +189,7 @@ def trained_models(spark: SparkSession, data_dir: str,
     name = "models" if tuple(reg_params) == (M.REG_PARAM,) else "models-grid"
     return training.train_sentiment_models(
         spark, i.comments(spark), i.hand_labels(spark),
-        stable_dir(spark, name, _key(data_dir)), i.key(), reg_params)
+        stable_dir(spark, name, _key(data_dir)), i.key(spark), reg_params)
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,9 +212,7 @@ def vectorize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, polarity, label, terms`` per labelled row and polarity (tables stored)."""
     models = trained_models(spark, data_dir)
-    if M.vocabulary_is_complete(models.vocabulary):
-        return M.training_terms(models.labelled(spark), models.vocabulary)
-    return M.training_terms(_labelled(spark, data_dir), models.vocabulary)
+    return M.training_terms(models.labelled(spark), models.vocabulary)
 
 
 def train_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,46 +265,51 @@ def held_out_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the stored models and check they score like the trained ones.
+    """Compare the stored classifiers with the probabilities they gave when just fitted.
 
-    Returns ``polarity, rows, max_abs_diff``: the largest probability
-    difference between the trained and the reloaded classifier over the
-    test half (0 when the round trip is exact).
+    Returns ``polarity, rows, max_abs_diff`` over the test half (0 when
+    storing and loading changes nothing).
     """
     models = trained_models(spark, data_dir)
-    again = training.load_models(models.folder)
-    t = models.training(spark).where(F.col("half") == "test")
     parts = []
     for polarity, _ in R.POLARITIES:
-        rows = t.where(F.col("polarity") == polarity)
-        a = M.probability(rows, models.classifier(polarity), "p_a")
-        b = M.probability(a, again.classifier(polarity), "p_b")
-        parts.append(b.agg(F.lit(polarity).alias("polarity"), F.count(F.lit(1)).alias("rows"),
-                           F.max(F.abs(F.col("p_a") - F.col("p_b"))).alias("max_abs_diff")))
+        again = M.probability(models.held_out(spark, polarity), models.classifier(polarity), "p_again")
+        parts.append(again.agg(F.lit(polarity).alias("polarity"), F.count(F.lit(1)).alias("rows"),
+                               F.max(F.abs(F.col("p") - F.col("p_again"))).alias("max_abs_diff")))
     return parts[0].unionByName(parts[1])
 
 
-def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every joined, filtered comment scored by both classifiers (stored table)."""
+def scored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every joined, filtered comment with its probabilities, flags and report keys.
+
+    Texts are cleaned and scored once and stored without their bodies; the
+    jobs below only aggregate this table.
+    """
     i = _inputs(data_dir)
     models = trained_models(spark, data_dir)
-    fp = fingerprint(source=i.key(), models=models.folder)
+    fp = fingerprint(source=i.key(spark), models=models.folder)
     scored, _ = load_or_compute(
         spark, stable_dir(spark, "scored-all", _key(data_dir)),
         lambda: scoring.score_joined(
             scoring.joined_for_scoring(i.comments(spark), i.submissions(spark)), models)
-        .select("comment_id", "p_pos", "p_neg", "pos", "neg"),
+        .select("comment_id", "created_utc", "author_flair_text", "title", "comment_score",
+                "submission_score", "p_pos", "p_neg", "pos", "neg"),
         fp)
     return scored
 
 
+def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every joined, filtered comment scored by both classifiers (stored table)."""
+    return scored_corpus(spark, data_dir).select("comment_id", "p_pos", "p_neg", "pos", "neg")
+
+
 def score_comment_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2% scored sample the reports are built from (stored, reused on rerun)."""
     i = _inputs(data_dir)
     models = trained_models(spark, data_dir)
     scored, _ = scoring.score_comment_sample(
         spark, i.comments(spark), i.submissions(spark), models,
-        stable_dir(spark, "scored-sample", _key(data_dir)), 0.02, i.key())
+        stable_dir(spark, "scored-sample", _key(data_dir)), 0.02, i.key(spark))
     return scored
 
 
@@ -332,9 +335,9 @@ def resume_sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.sentiment_report_run(spark, inputs, whole_dir)
     rows = []
     for name in REPORT_NAMES:
-        a = read_report(spark, pipeline.report_folder(spark, f"{resumed_dir}/reports", name, inputs.key()),
+        a = read_report(spark, pipeline.report_folder(spark, f"{resumed_dir}/reports", name),
                         pipeline.REPORT_SCHEMAS[name])
-        b = read_report(spark, pipeline.report_folder(spark, f"{whole_dir}/reports", name, inputs.key()),
+        b = read_report(spark, pipeline.report_folder(spark, f"{whole_dir}/reports", name),
                         pipeline.REPORT_SCHEMAS[name])
         n = a.count()
         same = n == b.count() and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
@@ -344,11 +347,7 @@ def resume_sentiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative shares per day over every joined comment, by the trained models."""
-    i = _inputs(data_dir)
-    models = trained_models(spark, data_dir)
-    joined = scoring.joined_for_scoring(i.comments(spark), i.submissions(spark))
-    scored = scoring.score_joined(joined, models)
-    return sentiment_rates(scored, [C.epoch_to_date("created_utc").alias("date")])
+    return sentiment_rates(scored_corpus(spark, data_dir), [C.epoch_to_date("created_utc").alias("date")])
 
 
 def stale_recrawl_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,11 +361,7 @@ def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows whether the fixed thresholds suit each day's wording: a day whose
     mean probability sits near a threshold flips many comments on small shifts.
     """
-    i = _inputs(data_dir)
-    models = trained_models(spark, data_dir)
-    joined = scoring.joined_for_scoring(i.comments(spark), i.submissions(spark))
-    scored = scoring.score_joined(joined, models)
-    return scored.groupBy(C.epoch_to_date("created_utc").alias("date")).agg(
+    return scored_corpus(spark, data_dir).groupBy(C.epoch_to_date("created_utc").alias("date")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("p_pos").alias("mean_p_pos"), F.avg("p_neg").alias("mean_p_neg"),
         F.avg("pos").alias("Positive"), F.avg("neg").alias("Negative"))
@@ -379,11 +374,37 @@ def sentiment_by_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
     matched exactly against the region list first, so free-text flairs never
     reach the shuffle; the (state, day) groups are pre-aggregated map-side.
     """
-    i = _inputs(data_dir)
-    models = trained_models(spark, data_dir)
-    joined = scoring.joined_for_scoring(i.comments(spark), i.submissions(spark))
-    in_regions = R.restrict_to_regions(joined, i.regions(spark))
-    scored = scoring.score_joined(in_regions, models)
+    regions = _inputs(data_dir).regions(spark)
+    scored = R.restrict_to_regions(scored_corpus(spark, data_dir), regions)
     return scored.groupBy("state", C.epoch_to_date("created_utc").alias("date")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("pos").alias("Positive"),
         F.avg("neg").alias("Negative"))
+
+
+def flair_state_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored comments per exact state flair and day: the sample size behind the daily shares."""
+    i = _inputs(data_dir)
+    joined = scoring.joined_for_scoring(i.comments(spark), i.submissions(spark), spread=False)
+    return R.restrict_to_regions(joined, i.regions(spark)).groupBy(
+        "state", C.epoch_to_date("created_utc").alias("date")).agg(F.count(F.lit(1)).alias("comments"))
+
+
+def negative_comments_with_flair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments flagged negative whose author has a flair, to read what lies behind the shares."""
+    i = _inputs(data_dir)
+    with_flair = R.drop_null_keys(i.comments(spark), ["author_flair_text"])
+    scored = scoring.score_joined(scoring.joined_for_scoring(with_flair, i.submissions(spark)),
+                                  trained_models(spark, data_dir))
+    return R.filter_flagged(scored, "neg").select("comment_id", "author_flair_text", "title", "body", "p_neg")
+
+
+def classifier_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each term pushes a comment towards a polarity; the intercept has no term."""
+    models = trained_models(spark, data_dir)
+    terms = [*models.vocabulary.vocabulary, None]
+    rows = []
+    for polarity, _ in R.POLARITIES:
+        model = models.classifier(polarity)
+        weights = [*model.coefficients.toArray().tolist(), float(model.intercept)]
+        rows += [(polarity, t, w) for t, w in zip(terms, weights)]
+    return spark.createDataFrame(rows, "polarity string, term string, weight double")

@@ -18,7 +18,7 @@ from forumsense.plans.inputs import InputFolder
 from forumsense.plans.scoring import score_comment_sample
 from forumsense.plans.training import train_sentiment_models
 from forumsense.sources.files import read_report, write_report
-from forumsense.sources.stages import committed_attempt, fingerprint, load_or_compute, load_or_run
+from forumsense.sources.stages import fingerprint, load_or_compute, load_or_run, newest_attempt
 
 STAGE_ORDER = ("stage", "train", "score", "reports")
 REPORT_SCHEMAS = {
@@ -43,13 +43,18 @@ def stage_raw_inputs(spark: SparkSession, inputs: InputFolder,
     """Store each raw input, read with its declared schema, as a staged Parquet table.
 
     Returns the staged tables (re-read from storage) and which were reused.
-    A finished stage is reused without touching the raw input.
+    A finished stage is reused while the raw files are the same, or gone.
     """
     readers = {"comments": inputs.comments, "submissions": inputs.submissions,
                "hand_labels": inputs.hand_labels}
     staged, reused = {}, {}
     for name in STAGED_TABLES:
-        fp = fingerprint(source=inputs.path(name))
+        files = inputs.file_key(spark, name)
+        done = newest_attempt(spark, f"{store_dir}/{name}") if files is None else None
+        if done is not None:
+            staged[name], reused[name] = spark.read.parquet(done), True
+            continue
+        fp = fingerprint(source=inputs.path(name), files=files)
         staged[name], reused[name] = load_or_compute(
             spark, f"{store_dir}/{name}", lambda r=readers[name]: r(spark), fp)
     return staged, reused
@@ -66,9 +71,18 @@ def staged_summary(spark: SparkSession, staged: dict[str, DataFrame]) -> DataFra
     return out
 
 
+def report_fingerprint(scored: DataFrame, regions: DataFrame, source_key: str, k: int) -> str:
+    """Changes with the stored scores, the regions and ``k``.
+
+    ``source_key`` is for scores that are not a stored table of their own.
+    """
+    names = sorted(str(r[0]) for r in regions.select("value").collect())
+    return fingerprint(source=source_key, scored=sorted(scored.inputFiles()), regions=names, k=k)
+
+
 def _write_reports(spark: SparkSession, scored: DataFrame, regions: DataFrame, store_dir: str,
                    source_key: str, k: int) -> list[tuple[str, str, bool]]:
-    fp = fingerprint(source=source_key, k=k)
+    fp = report_fingerprint(scored, regions, source_key, k)
     rates, _ = load_or_compute(spark, f"{store_dir}/rates",
                                lambda: all_rates(scored, regions), fp)
     reports = reports_from_rates(rates, k)
@@ -109,10 +123,9 @@ def write_sentiment_reports(spark: SparkSession, scored: DataFrame, regions: Dat
     return _report_counts(spark, written).select("report", "report_rows")
 
 
-def report_folder(spark: SparkSession, store_dir: str, name: str, source_key: str = "",
-                  k: int = 10) -> str | None:
-    """The finished CSV folder of one report, if it was written."""
-    return committed_attempt(spark, f"{store_dir}/{name}", fingerprint(source=source_key, k=k))
+def report_folder(spark: SparkSession, store_dir: str, name: str) -> str | None:
+    """The newest finished CSV folder of one report, if there is one."""
+    return newest_attempt(spark, f"{store_dir}/{name}")
 
 
 def sentiment_report_run(spark: SparkSession, inputs: InputFolder, out_dir: str,
@@ -124,6 +137,7 @@ def sentiment_report_run(spark: SparkSession, inputs: InputFolder, out_dir: str,
     ``STAGE_ORDER``), as an interrupted run would.
     """
     log = []
+    key = inputs.key(spark)
     staged, reused = stage_raw_inputs(spark, inputs, f"{out_dir}/staged")
     for name in STAGED_TABLES:
         log.append((f"stage:{name}", reused[name], staged[name].count()))
@@ -131,20 +145,20 @@ def sentiment_report_run(spark: SparkSession, inputs: InputFolder, out_dir: str,
         return spark.createDataFrame(log, "stage string, reused boolean, rows bigint")
 
     models = train_sentiment_models(spark, staged["comments"], staged["hand_labels"],
-                                    f"{out_dir}/models", inputs.key(), reg_params)
+                                    f"{out_dir}/models", key, reg_params)
     log.append(("train", models.reused, models.training(spark).count()))
     if stop_after == "train":
         return spark.createDataFrame(log, "stage string, reused boolean, rows bigint")
 
     scored, scored_reused = score_comment_sample(
         spark, staged["comments"], staged["submissions"], models, f"{out_dir}/scored",
-        fraction, inputs.key())
+        fraction, key)
     log.append(("score", scored_reused, scored.count()))
     if stop_after == "score":
         return spark.createDataFrame(log, "stage string, reused boolean, rows bigint")
 
     regions = inputs.regions(spark)
-    written = _write_reports(spark, scored, regions, f"{out_dir}/reports", inputs.key(), 10)
+    written = _write_reports(spark, scored, regions, f"{out_dir}/reports", "", 10)
     for r in _report_counts(spark, written).collect():
         log.append((f"report:{r['report']}", r["reused"], r["report_rows"]))
     return spark.createDataFrame(log, "stage string, reused boolean, rows bigint")

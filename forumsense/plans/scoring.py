@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumsense.operators.corpus import add_ngrams, spread
+from forumsense.operators.corpus import add_ngrams
+from forumsense.operators.corpus import spread as spread_rows
 from forumsense.operators.model import score_rows
 from forumsense.operators.relational import (drop_sarcasm_and_quotes, join_submissions,
                                              sample_by_key)
@@ -27,24 +28,25 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    spark = df.sparkSession
-    want = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return spread(df, want)
+        return spread_rows(df, want)
     return df
 
 
 def joined_for_scoring(comments: DataFrame, submissions: DataFrame,
-                       fraction: float | None = None) -> DataFrame:
+                       fraction: float | None = None, spread: bool = True) -> DataFrame:
     """Comments joined to their stories, sarcasm and quotes dropped, optionally sampled.
 
     The sample (a hash of the comment id) and the body filter are plain
     filters on the comment side, so they run at the scan, before the join.
     The filtered comments are spread over the cluster there, if the scan is
-    narrow, so the heavy text work after the join uses every core.
+    narrow, so the heavy text work after the join uses every core; without text
+    work to follow, turn ``spread`` off.
     """
     c = comments if fraction is None else sample_by_key(comments, "id", fraction)
-    return join_submissions(spread_if_narrow(drop_sarcasm_and_quotes(c)), submissions)
+    kept = drop_sarcasm_and_quotes(c)
+    return join_submissions(spread_if_narrow(kept) if spread else kept, submissions)
 
 
 def score_joined(joined: DataFrame, models: TrainedModels) -> DataFrame:

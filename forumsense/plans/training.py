@@ -7,6 +7,8 @@ One training run writes, into its own attempt folder of a resumable stage:
 * ``training``  -- both polarities' training tables (``label, features`` with
   their half and fold), partitioned by polarity,
 * ``models/positive``, ``models/negative`` -- the refitted classifiers,
+* ``held_out/positive``, ``held_out/negative`` -- the test halves with the
+  probabilities that the classifiers gave before they were stored,
 * ``folds`` and ``summary`` -- cross-validation results.
 
 A rerun with the same inputs and parameters reloads everything instead.
@@ -22,9 +24,9 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumsense.functions.columns import FOLD_SALT, unit_hash
 from forumsense.operators import model as M
-from forumsense.operators.relational import POLARITIES, labelled_rows, split_labelled_rows
+from forumsense.operators.relational import POLARITIES, labelled_rows
+from forumsense.sources.files import write_parquet
 from forumsense.sources.stages import fingerprint, load_or_run
 
 FOLD_SCHEMA = "polarity string, reg_param double, fold int, fold_rows bigint, auc double"
@@ -49,6 +51,9 @@ class TrainedModels:
     def labelled(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/labelled")
 
+    def held_out(self, spark: SparkSession, polarity: str) -> DataFrame:
+        return spark.read.parquet(f"{self.folder}/held_out/{polarity}")
+
     def folds(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/folds")
 
@@ -68,17 +73,14 @@ def load_models(folder: str, reused: bool = True) -> TrainedModels:
 def _train_into(spark: SparkSession, folder: str, comments: DataFrame, labels: DataFrame,
                 reg_params, folds: int, max_iter: int, vocab_size: int, min_df: float) -> None:
     labelled = labelled_rows(comments, labels)
-    M.labelled_terms(labelled).select("id", "labeldjt", "ngrams") \
-        .write.mode("errorifexists").parquet(f"{folder}/labelled")
+    write_parquet(M.labelled_terms(labelled).select(
+        F.monotonically_increasing_id().alias("row_id"), "id", "labeldjt", "ngrams"), f"{folder}/labelled")
     terms = spark.read.parquet(f"{folder}/labelled")
 
     vocabulary = M.fit_vocabulary(terms, size=vocab_size, min_df=min_df)
     vocabulary.save(f"{folder}/vocabulary")
 
-    vectors = M.vectorize(terms, vocabulary).select("id", "labeldjt", "features")
-    rows = split_labelled_rows(vectors).withColumn(
-        "fold", F.floor(unit_hash("id", FOLD_SALT) * F.lit(folds)).cast("int"))
-    (rows.select("id", "polarity", "label", "half", "fold", "features")
+    (M.training_rows(terms, vocabulary, folds)
          .write.mode("errorifexists").partitionBy("polarity").parquet(f"{folder}/training"))
     training = spark.read.parquet(f"{folder}/training")
 
@@ -88,8 +90,12 @@ def _train_into(spark: SparkSession, folder: str, comments: DataFrame, labels: D
         train = training.where((F.col("polarity") == polarity) & (F.col("half") == "train")).cache()
         results = M.cross_validate(train, polarity, reg_params, folds, max_iter)
         chosen = M.choose_reg_param(results, reg_params)
-        M.fit_classifier(train, chosen, max_iter).save(f"{folder}/models/{polarity}")
+        fitted = M.fit_classifier(train, chosen, max_iter)
+        fitted.save(f"{folder}/models/{polarity}")
         train.unpersist()
+        test = training.where((F.col("polarity") == polarity) & (F.col("half") == "test"))
+        write_parquet(M.probability(test, fitted, "p").select("id", "label", "features", "p"),
+                      f"{folder}/held_out/{polarity}")
         return results, chosen
 
     # The two classifiers are independent, so they are trained side by side.

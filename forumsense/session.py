@@ -48,15 +48,9 @@ def build_session(app_name: str = "forumsense", master: str | None = None,
 
 def work_root(spark: SparkSession) -> str:
     """The folder below which jobs store their tables, models and checkpoints."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_ROOT_KEY, None)
     if root:
         return root.rstrip("/")
-    root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    root = spark.conf.get(_LOCAL_ROOT_KEY, None)
-    if root:
-        return root
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="forumsense-")
         spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")

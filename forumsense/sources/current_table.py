@@ -1,12 +1,11 @@
-"""A current-comments table kept up to date by upserts, stored as versions.
-
-Each upsert writes a complete new version folder and then commits a marker
-naming it, so readers only ever see finished versions and a failed upsert
-leaves the last good version in place. Markers carry a tag (for example a
-stream batch id) so a replayed batch is recognised and skipped. Finding the
-newest version or a tag reads the marker listing, not every marker, so a
-long-running stream does not slow down as commits pile up. Versions are
-never overwritten or deleted here.
+"""A current-comments table kept up to date by upserts.
+
+An upsert writes only its own rows, one per key, and then commits a marker
+naming them, so it costs as much as the batch and a failed one leaves no trace.
+Reading merges the last complete copy with the increments after it; ``compact``
+stores that merged table as a new complete copy, to keep reading cheap. Markers
+carry a tag (for example a stream's batch) so that a replayed batch is skipped.
+Nothing is overwritten or deleted here.
 """
 
 from __future__ import annotations
@@ -16,44 +15,57 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from forumsense.operators.relational import latest_versions, merge_versions
-from forumsense.sources.markers import has_tag, newest_target, write_marker
+from forumsense.sources.files import write_parquet
+from forumsense.sources.markers import all_targets, has_tag, write_marker
+
 
 class CurrentTable:
     def __init__(self, spark: SparkSession, folder: str, key: str = "id",
                  version: str = "retrieved_on"):
         self.spark, self.folder, self.key, self.version = spark, folder.rstrip("/"), key, version
 
-    def latest_version(self) -> str | None:
-        return newest_target(self.spark, f"{self.folder}/commits")
-
     def has_tag(self, tag: str) -> bool:
         return has_tag(self.spark, f"{self.folder}/commits", tag)
 
+    def increments(self) -> tuple[str | None, list[str]]:
+        """The last complete copy and the increments written after it."""
+        targets = all_targets(self.spark, f"{self.folder}/commits")
+        whole = max((i for i, t in enumerate(targets) if "/complete/" in t), default=-1)
+        return (targets[whole] if whole >= 0 else None), targets[whole + 1:]
+
     def read(self) -> DataFrame:
-        v = self.latest_version()
-        if v is None:
+        complete, later = self.increments()
+        if complete is None and not later:
             raise FileNotFoundError(f"no committed version under {self.folder}")
-        return self.spark.read.parquet(v)
+        if complete is None:
+            return latest_versions(self.spark.read.parquet(*later), self.key, self.version)
+        current = self.spark.read.parquet(complete)
+        if not later:
+            return current
+        return merge_versions(current, self.spark.read.parquet(*later), self.key, self.version)
 
-    def _write(self, df: DataFrame, tag: str) -> None:
-        version = f"{self.folder}/versions/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(version)
-        write_marker(self.spark, f"{self.folder}/commits", version, tag)
+    def _write(self, df: DataFrame, kind: str, tag: str) -> None:
+        path = f"{self.folder}/{kind}/{uuid.uuid4().hex}"
+        write_parquet(df, path)
+        write_marker(self.spark, f"{self.folder}/commits", path, tag)
 
     def create(self, base: DataFrame, tag: str = "base") -> None:
         """Store the current table of a first batch: one row per key, newest version."""
-        self._write(latest_versions(base, self.key, self.version), tag)
+        self._write(latest_versions(base, self.key, self.version), "complete", tag)
 
     def upsert(self, increment: DataFrame, tag: str | None = None) -> bool:
-        """Merge ``increment`` by key; an older row never replaces a newer one.
+        """Take in ``increment`` by key; an older row never replaces a newer one.
 
         Returns False (and changes nothing) when ``tag`` was already applied.
         """
         if tag is not None and self.has_tag(tag):
             return False
-        if self.latest_version() is None:
-            self.create(increment, tag or "base")
-            return True
-        merged = merge_versions(self.read(), increment, self.key, self.version)
-        self._write(merged, tag or uuid.uuid4().hex)
+        self._write(latest_versions(increment, self.key, self.version), "increments",
+                    tag or uuid.uuid4().hex)
         return True
+
+    def compact(self) -> None:
+        """Store the merged table as a complete copy, unless nothing came after the last one."""
+        complete, later = self.increments()
+        if later:
+            self._write(self.read(), "complete", f"compact-{uuid.uuid4().hex}")

@@ -77,15 +77,18 @@ def write_report(df: DataFrame, path: str, order_by: list[str] | None = None) ->
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     (out.write.mode("errorifexists")
-        .option("header", "true")
+        .option("header", "true").option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Re-read a stored report with its declared types (dates as yyyy-MM-dd)."""
-    df = (spark.read.option("header", "true")
+    """Re-read a stored report with its declared types (dates as yyyy-MM-dd).
+
+    Values may hold line breaks, so a file is read whole; a report is one file.
+    """
+    df = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
           .option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false")
           .csv(path))

@@ -2,10 +2,11 @@
 
 A writer first writes its data to a new folder, then records a marker that
 names it. Readers only follow markers, so they never see a half-written
-folder. Each marker is its own folder named ``<commit time, 20 digits>-<tag
+folder. Each marker is its own folder named ``<commit number, 20 digits>-<tag
 digest>``: the newest marker, or the newest one with a given tag, is found
 from the folder listing alone, without opening every marker, so lookups stay
-cheap when markers pile up (one per stream batch, say). Nothing is ever
+cheap when markers pile up (one per stream batch, say). Commits are numbered in
+order, so no machine's clock decides which is newest. Nothing is ever
 overwritten or deleted.
 """
 
@@ -27,14 +28,26 @@ def _digest(tag: str) -> str:
 def write_marker(spark: SparkSession, folder: str, target: str, tag: str) -> None:
     """Record that ``target`` is finished, under ``tag``."""
     row = spark.createDataFrame([(target, tag, time.time())], _SCHEMA)
-    name = f"{time.time_ns():020d}-{_digest(tag)}"
+    number = max((int(_name(f).split("-")[0]) for f in _files(spark, folder, "*")), default=0) + 1
+    name = f"{number:020d}-{_digest(tag)}"
     row.coalesce(1).write.mode("errorifexists").json(f"{folder.rstrip('/')}/{name}")
 
 
+def _name(file: str) -> str:
+    """The marker folder that ``file`` lies in."""
+    return file.rsplit("/", 2)[-2]
+
+
+def path_is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def _files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     try:
         files = spark.read.schema(_SCHEMA).json(f"{folder.rstrip('/')}/{pattern}").inputFiles()
-    except AnalysisException:
+    except AnalysisException as e:
+        if not path_is_missing(e):
+            raise
         return []
     return [f for f in files if f.endswith(".json")]
 
@@ -44,9 +57,18 @@ def newest_target(spark: SparkSession, folder: str, tag: str | None = None) -> s
     files = _files(spark, folder, "*" if tag is None else f"*-{_digest(tag)}")
     if not files:
         return None
-    newest = max(files, key=lambda f: f.rsplit("/", 2)[-2])
+    newest = max(files, key=_name)
     return spark.read.schema(_SCHEMA).json(newest).first()["target"]
 
 
 def has_tag(spark: SparkSession, folder: str, tag: str) -> bool:
     return bool(_files(spark, folder, f"*-{_digest(tag)}"))
+
+
+def all_targets(spark: SparkSession, folder: str) -> list[str]:
+    """The targets of all markers, oldest first."""
+    files = sorted(_files(spark, folder, "*"), key=_name)
+    if not files:
+        return []
+    rows = spark.read.schema(_SCHEMA).json(files).select("target", "_metadata.file_path").collect()
+    return [r["target"] for r in sorted(rows, key=lambda r: _name(r["file_path"]))]

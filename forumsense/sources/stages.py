@@ -24,7 +24,7 @@ _MARKERS = "commits"
 
 # Layout version of everything the stages store; raising it makes older stored
 # stages unusable for reuse, so they are rebuilt instead of misread.
-STORE_FORMAT = 3
+STORE_FORMAT = 4
 
 
 def fingerprint(**params) -> str:
@@ -38,6 +38,11 @@ def committed_attempt(spark: SparkSession, stage_dir: str, fp: str) -> str | Non
     return newest_target(spark, f"{stage_dir}/{_MARKERS}", fp)
 
 
+def newest_attempt(spark: SparkSession, stage_dir: str) -> str | None:
+    """The folder of the newest finished attempt, whatever its parameters."""
+    return newest_target(spark, f"{stage_dir}/{_MARKERS}")
+
+
 def new_attempt(stage_dir: str) -> str:
     return f"{stage_dir}/attempt-{uuid.uuid4().hex}"
 

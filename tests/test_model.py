@@ -61,7 +61,7 @@ def test_training_rows_fit_and_scoring(spark):
     labelled = _toy_corpus(spark)
     terms = add_ngrams(labelled)
     vocab = M.fit_vocabulary(terms)
-    rows = M.training_rows(labelled, vocab).cache()
+    rows = M.training_rows(terms, vocab).cache()
     assert rows.count() == 2 * labelled.count()
     assert rows.select("fold").distinct().count() == 5
     for polarity in ("positive", "negative"):
@@ -92,27 +92,17 @@ def test_choose_reg_param_prefers_larger_on_ties():
     assert M.choose_reg_param(rs, (0.01, 0.1, 1.0)) == 1.0
 
 
-def test_training_terms_with_a_capped_vocabulary(spark):
+def test_training_terms_come_from_stored_terms(spark):
     labelled = _toy_corpus(spark, n=60, seed=3)
     labelled = labelled.unionByName(labelled.limit(5))
-    full = M.fit_vocabulary(add_ngrams(labelled))
-    capped = M.fit_vocabulary(add_ngrams(labelled), size=6)
-    assert M.vocabulary_is_complete(full) and not M.vocabulary_is_complete(capped)
-    kept = set(capped.vocabulary)
-    bags = {r["id"]: r["ngrams"] for r in add_ngrams(labelled).collect()}
-    for model, allowed in ((full, None), (capped, kept)):
-        rows = M.training_terms(labelled, model).collect()
+    stored = add_ngrams(labelled).select(
+        F.monotonically_increasing_id().alias("row_id"), "id", "labeldjt", "ngrams").cache()
+    bags = {r["id"]: r["ngrams"] for r in stored.collect()}
+    for size in (1000, 6):  # a vocabulary of all terms, and one that its cap cut off
+        model = M.fit_vocabulary(stored, size=size)
+        assert (len(model.vocabulary) == size) == (size == 6)
+        rows = M.training_terms(stored, model).collect()
         assert len(rows) == 2 * labelled.count()
         for r in rows:
-            want = sorted({t for t in bags[r["id"]] if allowed is None or t in allowed})
-            assert r["terms"] == want
-
-
-def test_training_terms_from_stored_terms_equal_body_path(spark):
-    labelled = _toy_corpus(spark, n=50, seed=8)
-    labelled = labelled.unionByName(labelled.limit(4))
-    terms = add_ngrams(labelled).select("id", "labeldjt", "ngrams")
-    vocab = M.fit_vocabulary(terms)
-    from_terms = sorted(M.training_terms(terms, vocab).collect(), key=str)
-    from_body = sorted(M.training_terms(labelled, vocab).collect(), key=str)
-    assert from_terms == from_body and len(from_terms) == 2 * labelled.count()
+            assert r["terms"] == sorted(set(bags[r["id"]]) & set(model.vocabulary))
+    stored.unpersist()

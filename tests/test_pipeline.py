@@ -40,10 +40,10 @@ def _write_inputs(spark, folder, n=400, seed=11):
     spark.createDataFrame([(s,) for s in STATES], REGIONS).write.parquet(f"{folder}/state_names.parquet")
 
 
-def _reports(spark, out_dir, inputs):
+def _reports(spark, out_dir):
     out = {}
     for name in REPORT_NAMES:
-        folder = pipeline.report_folder(spark, f"{out_dir}/reports", name, inputs.key())
+        folder = pipeline.report_folder(spark, f"{out_dir}/reports", name)
         df = read_report(spark, folder, pipeline.REPORT_SCHEMAS[name])
         out[name] = sorted((tuple(r) for r in df.collect()), key=str)
     return out
@@ -67,5 +67,36 @@ def test_stopped_run_resumes_to_the_same_reports(spark):
     assert log["report:day"]["reused"] is False
 
     pipeline.sentiment_report_run(spark, inputs, whole, fraction=0.5)
-    assert _reports(spark, resumed, inputs) == _reports(spark, whole, inputs)
+    assert _reports(spark, resumed) == _reports(spark, whole)
     assert log["report:overall"]["rows"] == 1
+
+
+def _reused(log):
+    return {r["stage"]: r["reused"] for r in log.collect()}
+
+
+def test_reuse_follows_settings_and_files(spark):
+    data, out = fresh_dir(spark, "test-reuse-data"), fresh_dir(spark, "test-reuse-run")
+    _write_inputs(spark, data)
+    inputs = InputFolder(data)
+
+    def overall():
+        folder = pipeline.report_folder(spark, f"{out}/reports", "overall")
+        return read_report(spark, folder, pipeline.REPORT_SCHEMAS["overall"]).first()["Total Rows"]
+
+    pipeline.sentiment_report_run(spark, inputs, out, fraction=0.3)
+    few = overall()
+    assert all(_reused(pipeline.sentiment_report_run(spark, inputs, out, fraction=0.3)).values())
+    # another fraction: the same models, but new scores and new reports
+    log = _reused(pipeline.sentiment_report_run(spark, inputs, out, fraction=1.0))
+    assert log["train"] and not log["score"] and not log["report:overall"]
+    assert overall() > few
+    # a comment file replaced in place: nothing that was read from it is used again
+    comments = spark.read.parquet(f"{data}/comments.parquet").limit(200).toPandas()
+    spark.createDataFrame(comments, COMMENTS).write.mode("overwrite").parquet(f"{data}/comments.parquet")
+    log = _reused(pipeline.sentiment_report_run(spark, inputs, out, fraction=1.0))
+    assert not log["stage:comments"] and log["stage:submissions"]
+    assert not log["train"] and not log["score"] and not log["report:overall"]
+    # other files in the same folder are other inputs
+    other = InputFolder(data, files=(("comments", "submissions.parquet"),))
+    assert other.key(spark) != inputs.key(spark)

@@ -170,3 +170,44 @@ def test_markers_find_newest_and_tags(spark):
     assert newest_target(spark, folder) == "target-3"
     assert newest_target(spark, folder, "a") == "target-2"
     assert has_tag(spark, folder, "b") and not has_tag(spark, folder, "zzz")
+
+
+def _comment(i, v, body):
+    return (i, "t3_x", "p", "u", 1, body, None, 1, 0, 0, None, v)
+
+
+def test_upsert_writes_only_the_increment(spark):
+    table = CurrentTable(spark, fresh_dir(spark, "test-increments"))
+    table.create(spark.createDataFrame([_comment(f"k{i}", 1, "x") for i in range(50)], COMMENTS))
+    table.upsert(spark.createDataFrame([_comment("k1", 2, "y"), _comment("k1", 1, "x"),
+                                        _comment("new", 1, "z")], COMMENTS))
+    _, increments = table.increments()
+    assert len(increments) == 1 and spark.read.parquet(*increments).count() == 2
+    before = sorted(table.read().collect())
+    assert len(before) == 51
+    table.compact()
+    assert table.increments()[1] == [] and sorted(table.read().collect()) == before
+
+
+def test_a_retried_fold_counts_once(spark):
+    day = spark.createDataFrame([(1541462400, 1, 0)], "created_utc bigint, pos int, neg int")
+    state = DailyState(spark, fresh_dir(spark, "test-daily-retry"))
+    assert state.fold_in(day, tag="monday")
+    assert not state.fold_in(day, tag="monday")
+    assert state.fold_in(day, tag="tuesday")
+    assert [r["rows"] for r in state.totals().collect()] == [2]
+
+
+def test_report_titles_with_line_breaks_and_quotes(spark):
+    from forumsense.schemas import TITLE_REPORT
+    # Made-up titles for the test.
+    titles = ["two\nlines", 'a "quoted" word, and more', "ends in a backslash\\", '"', "plain"]
+    df = spark.createDataFrame([(t, 0.5) for t in titles], "title string, Percentage double")
+    out = fresh_dir(spark, "test-titles")
+    write_report(df, out, ["title"])
+    assert sorted(r["title"] for r in read_report(spark, out, TITLE_REPORT).collect()) == sorted(titles)
+
+
+def test_one_work_folder_per_session(spark):
+    from forumsense.session import work_root
+    assert work_root(spark) == work_root(spark)

@@ -1,5 +1,6 @@
 """Streaming jobs over files that arrive in two rounds, with a restart in between."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from forumsense.operators import relational as R
@@ -53,3 +54,17 @@ def test_daily_rates_stream_counts_late_rows_once(spark):
         S.start_daily_rates(flags(S.read_comment_stream(spark, folder)), out, checkpoint).awaitTermination()
     got = sorted(S.daily_rates_from_updates(spark, out).collect())
     assert got == sorted(rates_from_totals(day_totals(flags(everything))).collect())
+    with pytest.raises(ValueError, match="was fed by the stream"):
+        S.start_daily_rates(flags(S.read_comment_stream(spark, folder)), out,
+                            fresh_dir(spark, "test-daily-other-ckpt"))
+
+
+def test_a_second_stream_updates_the_table(spark):
+    first, second, everything = _rounds(spark)
+    table = CurrentTable(spark, fresh_dir(spark, "test-two-streams"))
+    for rows in (first, second):
+        folder = fresh_dir(spark, "test-two-streams-in")
+        rows.coalesce(1).write.parquet(folder)
+        S.start_latest_versions(S.read_comment_stream(spark, folder), table,
+                                fresh_dir(spark, "test-two-streams-ckpt")).awaitTermination()
+    assert sorted(table.read().collect()) == sorted(R.latest_versions(everything).collect())

@@ -81,6 +81,14 @@ def test_ngram_cases(spark):
         assert r["ngrams"] == terms, raw
 
 
+def test_elisions_side_by_side(spark):
+    cases = {"a tis tis b": "a 'tis 'tis b", "ol tis ol x": "'ol 'tis 'ol x", "tisane ol": "tisane ol",
+             "see http and www. there": "see http and www . there"}
+    rows = spark.createDataFrame([(k,) for k in cases], "body string")
+    got = {r["body"]: r["p"] for r in rows.select("body", T.clean_text("body").alias("p")).collect()}
+    assert got == cases
+
+
 def test_ascii_first(spark):
     df = spark.createDataFrame([("na\u00efve plan\u00a0x",)], "body string")
     r = add_ngram_columns(df, ascii=True).first()
