@@ -282,8 +282,8 @@ def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined, filtered comment with its probabilities, flags and report keys.
 
-    Texts are cleaned and scored once and stored without their bodies; the
-    jobs below only aggregate this table.
+    Texts are cleaned and scored once; the jobs below only read this table, and
+    all but one leave its ``body`` column unread.
     """
     i = _inputs(data_dir)
     models = trained_models(spark, data_dir)
@@ -292,7 +292,7 @@ def scored_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, stable_dir(spark, "scored-all", _key(data_dir)),
         lambda: scoring.score_joined(
             scoring.joined_for_scoring(i.comments(spark), i.submissions(spark)), models)
-        .select("comment_id", "created_utc", "author_flair_text", "title", "comment_score",
+        .select("comment_id", "body", "created_utc", "author_flair_text", "title", "comment_score",
                 "submission_score", "p_pos", "p_neg", "pos", "neg"),
         fp)
     return scored
@@ -391,11 +391,8 @@ def flair_state_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_comments_with_flair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments flagged negative whose author has a flair, to read what lies behind the shares."""
-    i = _inputs(data_dir)
-    with_flair = R.drop_null_keys(i.comments(spark), ["author_flair_text"])
-    scored = scoring.score_joined(scoring.joined_for_scoring(with_flair, i.submissions(spark)),
-                                  trained_models(spark, data_dir))
-    return R.filter_flagged(scored, "neg").select("comment_id", "author_flair_text", "title", "body", "p_neg")
+    with_flair = R.drop_null_keys(scored_corpus(spark, data_dir), ["author_flair_text"])
+    return R.filter_flagged(with_flair, "neg").select("comment_id", "author_flair_text", "title", "body", "p_neg")
 
 
 def classifier_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
