@@ -24,7 +24,7 @@ _MARKERS = "commits"
 
 # Layout version of everything the stages store; raising it makes older stored
 # stages unusable for reuse, so they are rebuilt instead of misread.
-STORE_FORMAT = 4
+STORE_FORMAT = 5
 
 
 def fingerprint(**params) -> str:
