@@ -9,6 +9,8 @@ starts at another place, in the same text or another.
    recur.
 2. Around each recurring phrase, its context (all windows it represents) is
    collected once per different wording, and contexts are dealt out by phrase.
+   A phrase that is common in many wordings, such as the edge of a licence
+   text, would give one task too many: its windows are dealt out one by one.
 3. Each task confirms which windows of its contexts recur, compiles the
    recurring passages into Aho-Corasick automata of bounded size, and runs the
    contexts of all texts through them to locate every occurrence.
@@ -33,6 +35,11 @@ PHRASE = 8
 # Bits of the table of recurring phrases (32 MB). Phrases that share a bit with a recurring
 # one are looked at in vain; nothing is lost.
 TABLE_BITS = 1 << 28
+# Occurrences from which on a phrase with differing contexts is common. This only decides how
+# windows are dealt out, not which of them recur.
+COMMON = 1_000
+# Bits of the table of common phrases (2 MB); a divisor of TABLE_BITS.
+COMMON_BITS = 1 << 24
 # Contexts that one automaton is compiled from.
 AUTOMATON_CONTEXTS = 16_000
 
@@ -59,26 +66,53 @@ def phrases(w: Words, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray,
     return by_place[chosen[new]], starts[new], starts[np.append(new[1:], len(starts)) - 1]
 
 
-def _recurring_phrases(texts: DataFrame, window: int, phrase: int) -> np.ndarray:
-    """A table of ``TABLE_BITS`` bits, set where a phrase with that hash occurs twice or more."""
+def _recurring_phrases(texts: DataFrame, window: int, phrase: int,
+                       common: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of bits, set where a phrase with that hash recurs, and where it is common."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(0).to_pylist()
             for a, b in text_blocks(column):
-                found, n = np.unique(phrases(words_of(column[a:b]), window, phrase)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["h", "n"])
+                w = words_of(column[a:b])
+                h, first, last = phrases(w, window, phrase)
+                if not len(h):
+                    continue
+                order = np.argsort(h)
+                digest = (range_hashes(w.hash, first, last + window) >> np.uint64(33)).astype(np.int32)[order]
+                found, at, n = np.unique(h[order], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), pa.array(n), pa.array(np.minimum.reduceat(digest, at)),
+                     pa.array(np.maximum.reduceat(digest, at))], ["h", "n", "low", "high"])
 
     bit = F.expr(f"pmod(h, {TABLE_BITS}L) + 1")  # buckets are numbered, and start, at 1
-    rows = (texts.mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-            .where("n > 1").groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+    rows = (texts.mapInArrow(count, "h long, n long, low int, high int").groupBy("h")
+            .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).where("n > 1")
+            .groupBy(F.expr(f"n >= {common} and low < high").alias("common"),
+                     F.bitmap_bucket_number(bit).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())
-    table = np.zeros(TABLE_BITS // 8, np.uint8)
-    for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist()):
+    recurring, often = np.zeros((2, TABLE_BITS // 8), np.uint8)
+    for is_common, bucket, bits in zip(*(rows[c].to_pylist() for c in ("common", "bucket", "bits"))):
         part = np.frombuffer(bits, np.uint8)
         at = (bucket - 1) * len(part)
-        table[at:at + len(part)] |= part
-    return table
+        recurring[at:at + len(part)] |= part
+        if is_common:
+            often[at:at + len(part)] |= part
+    return recurring, np.bitwise_or.reduce(often.reshape(-1, COMMON_BITS // 8))
+
+
+def _is_set(table: np.ndarray, h: np.ndarray) -> np.ndarray:
+    bit = h % np.uint64(8 * len(table))
+    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _one_by_one(split: np.ndarray, first: np.ndarray, last: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, first, last)``: ranges ``first`` to ``last``, those in ``split`` cut into single windows."""
+    count = np.where(split, last - first + 1, 1)
+    row = np.repeat(np.arange(len(first)), count)
+    start = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    return row, start, np.where(split[row], start, last[row])
 
 
 def _as_text(codes: np.ndarray) -> str:
@@ -126,19 +160,26 @@ def locate(contexts: list[np.ndarray], copies: np.ndarray, window: int) -> list[
 
 
 def _contexts(texts: DataFrame, recurring, window: int, phrase: int, wording: bool) -> DataFrame:
-    """Contexts of recurring phrases: where they are, or with ``wording`` what they say."""
+    """Contexts of recurring phrases: where they are, or with ``wording`` what they say.
+
+    Every window of a common phrase is a context of its own, named by its hash
+    in place of the phrase's.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = recurring.value
+        table, common = recurring.value
         for batch in batches:
             column = batch.column(2).to_pylist()
             for a, b in text_blocks(column):
                 w = words_of(column[a:b])
                 h, first, last = phrases(w, window, phrase)
-                bit = h % np.uint64(TABLE_BITS)
-                keep = (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                h, first, last = h[keep], first[keep], last[keep] + window
+                keep = _is_set(table, h)
+                h, first, last = h[keep], first[keep], last[keep]
+                split = _is_set(common, h)
+                row, first, last = _one_by_one(split, first, last)
+                last = last + window
                 context = range_hashes(w.hash, first, last)
+                h = np.where(split[row], context, h[row])
                 if wording:
                     _, at, n = np.unique(context, return_index=True, return_counts=True)
                     digests = (w.hash >> np.uint64(32)).astype("<u4")
@@ -177,20 +218,22 @@ def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
     return b"".join(parts).decode("utf-8", "surrogatepass"), n, int(gone.sum())
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
+                   common: int = COMMON) -> DataFrame:
     """Cut recurring passages out of ``text`` and add ``n_words`` and ``n_removed``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns stay, except that
     ``n_words`` and ``n_removed`` are replaced. Windows are judged on the given
     texts, not on what is left of them, and no copy is spared. Texts with fewer
-    words than ``window`` and null texts stay as they are.
+    words than ``window`` and null texts stay as they are. ``common`` changes
+    how the work is dealt out, never the result.
     """
     spark = docs.sparkSession
     docs = docs.drop("n_words", "n_removed")
     keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id_key"),
             F.xxhash64("text").alias("text_key")]
     texts = docs.where("text is not null").select(*keys, "text")
-    table = spark.sparkContext.broadcast(_recurring_phrases(texts.select("text"), window, phrase))
+    table = spark.sparkContext.broadcast(_recurring_phrases(texts.select("text"), window, phrase, common))
 
     wordings = _contexts(texts, table, window, phrase, wording=True).groupBy("phrase", "context").agg(
         F.sum("n").alias("n"), F.first("words").alias("words"))
