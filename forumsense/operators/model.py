@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumsense.functions.columns import (FOLD_SALT, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD,
@@ -169,6 +169,36 @@ def area_under_roc(df: DataFrame, score: str, label: str = "label") -> float | N
                                        F.col(label).cast("double").alias("_label"))))
 
 
+def roc_curve(df: DataFrame, score: str, label: str = "label") -> DataFrame:
+    """What would be flagged at every threshold: 0 and each distinct ``score``.
+
+    ``threshold, true_positives, false_positives, true_positive_rate,
+    false_positive_rate``: rows of label 1 and 0 that score strictly above it,
+    and their shares of all such rows (NULL if there are none). Scores lie from
+    0 to 1 and are summed up by thousandths first, so no task sorts them all.
+    """
+    counts = (df.select(F.col(score).alias("threshold"), F.col(label).cast("long").alias("_ones"),
+                        F.lit(1).cast("long").alias("_n"))
+              .unionByName(df.sparkSession.range(1).selectExpr("0D threshold", "0L _ones", "0L _n"))
+              .groupBy("threshold").agg(F.sum("_ones").alias("_ones"), F.sum("_n").alias("_n"))
+              .withColumn("_band", F.floor(F.col("threshold") * 1000)))
+    higher = Window.orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = counts.groupBy("_band").agg(F.sum("_ones").alias("_o"), F.sum("_n").alias("_m")).select(
+        "_band", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(name) for c, w, name in (
+            ("_o", higher, "_ones_over"), ("_m", higher, "_over"),
+            ("_o", everything, "_all_ones"), ("_m", everything, "_all"))])
+    inside = Window.partitionBy("_band").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, -1)
+    hits = F.col("_ones_over") + F.coalesce(F.sum("_ones").over(inside), F.lit(0))
+    flagged = F.col("_over") + F.coalesce(F.sum("_n").over(inside), F.lit(0))
+    return counts.join(F.broadcast(bands), "_band").select(
+        "threshold", hits.alias("true_positives"), (flagged - hits).alias("false_positives"),
+        "_all_ones", "_all").select(
+        "threshold", "true_positives", "false_positives",
+        F.try_divide("true_positives", "_all_ones").alias("true_positive_rate"),
+        F.try_divide("false_positives", F.col("_all") - F.col("_all_ones")).alias("false_positive_rate"))
+
+
 @dataclass
 class FoldResult:
     polarity: str

@@ -10,6 +10,10 @@ from forumsense.operators.sizing import broadcast_if_small, fits_broadcast
 
 # Polarity names, the label code that marks each, in output order.
 POLARITIES = (("positive", "1"), ("negative", "-1"))
+JOINED_COLUMNS = ["comment_id", "link_id", "created_utc", "body", "author_flair_text",
+                  "comment_score", "submission_id", "title", "submission_score"]
+# Comments of one story that a single task of a stream should hold.
+COMMENTS_PER_TASK = 100_000
 
 
 def join_labels(comments: DataFrame, labels: DataFrame) -> DataFrame:
@@ -52,9 +56,32 @@ def join_submissions(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """
     c = project_comments(comments)
     s = project_submissions(submissions)
-    return c.join(s, c["link_id"] == s["submission_id"], "inner").select(
-        "comment_id", "link_id", "created_utc", "body", "author_flair_text",
-        "comment_score", "submission_id", "title", "submission_score")
+    return c.join(s, c["link_id"] == s["submission_id"], "inner").select(*JOINED_COLUMNS)
+
+
+def join_busy_submissions(comments: DataFrame, submissions: DataFrame,
+                          per_task: int = COMMENTS_PER_TASK) -> DataFrame:
+    """``join_submissions`` with the comments of busy stories dealt out over several tasks.
+
+    For streams, where Spark does not split a skewed key by itself. A story
+    with more than ``per_task`` comments, by its ``num_comments``, is repeated
+    once per part and each of its comments looks in one part, so the rows are
+    the same even where ``num_comments`` is wrong.
+    """
+    busy = (submissions.where(F.col("num_comments") > per_task).groupBy(F.col("id").alias("_busy"))
+            .agg(F.ceil(F.max("num_comments") / per_task).cast("int").alias("_parts")))
+    if not fits_broadcast(busy):
+        return join_submissions(comments, submissions)
+    parts = F.coalesce("_parts", F.lit(1))
+    c = (project_comments(comments).join(F.broadcast(busy), F.col("link_id") == F.col("_busy"), "left")
+         .select("*", F.pmod(F.xxhash64("comment_id", "created_utc"), parts).cast("int").alias("_part"))
+         .drop("_busy", "_parts"))
+    s = (project_submissions(submissions)
+         .join(F.broadcast(busy), F.col("submission_id") == F.col("_busy"), "left")
+         .select("submission_id", "title", "submission_score",
+                 F.explode(F.sequence(F.lit(0), parts - 1)).alias("_story_part")))
+    return c.join(s, (F.col("link_id") == F.col("submission_id")) & (F.col("_part") == F.col("_story_part"))
+                  ).select(*JOINED_COLUMNS)
 
 
 def drop_sarcasm_and_quotes(df: DataFrame, text_col: str = "body") -> DataFrame:

@@ -10,7 +10,7 @@ map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumsense.functions.columns import epoch_to_date, scale_intensity
@@ -131,6 +131,35 @@ def score_series(scored: DataFrame) -> DataFrame:
     return sentiment_rates(exploded, ["axis", "score"])
 
 
+def _both_series(report: DataFrame, chart: str, key: str, over: str) -> DataFrame:
+    """The two shares of a report as points of ``chart``, placed by ``key``."""
+    shares = F.array(*[F.struct(F.lit(s).alias("series"), F.col(s).alias("value"))
+                       for s in ("Positive", "Negative")])
+    return report.select(F.lit(chart).alias("chart"), F.col(key).alias(over), F.inline(shares))
+
+
+def chart_points(day: DataFrame, state: DataFrame, submission_score: DataFrame,
+                 comment_score: DataFrame) -> DataFrame:
+    """The points of all charts of the reports: ``chart, series, position, date, state, score, value``.
+
+    ``time`` numbers the days of each series in date order (``position``, a
+    NULL date last) without the known-bad days; three maps colour the states;
+    two charts run over story score and comment score.
+    """
+    in_order = Window.partitionBy("series").orderBy(F.asc_nulls_last("date"))
+    time = _both_series(exclude_dates(day), "time", "date", "date").withColumn(
+        "position", F.row_number().over(in_order))
+    colours = F.array(*[F.struct(F.lit(chart).alias("chart"), F.col(c).alias("value")) for chart, c in (
+        ("positive_map", "pos_intensity"), ("negative_map", "neg_intensity"),
+        ("difference_map", "gap_intensity"))])
+    points = time.unionByName(
+        intensity_by_state(sentiment_gap_by_state(state)).select(
+            "state", F.lit("intensity").alias("series"), F.inline(colours)), allowMissingColumns=True)
+    for report, key in ((submission_score, "submission_score"), (comment_score, "comment_score")):
+        points = points.unionByName(_both_series(report, key, key, "score"), allowMissingColumns=True)
+    return points.select("chart", "series", "position", "date", "state", "score", "value")
+
+
 def all_rates(scored: DataFrame, regions: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every keyed report's groups in one aggregation over one scan.
 

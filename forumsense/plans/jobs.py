@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from forumsense.functions import columns as C
 from forumsense.operators import corpus, model as M, profiling, relational as R
 from forumsense.operators.reports import REPORT_NAMES, sentiment_rates
+from forumsense.operators.threads import reply_depths
 from forumsense.plans import pipeline, scoring, training
 from forumsense.plans.inputs import InputFolder
 from forumsense.session import fresh_dir, stable_dir
@@ -264,6 +265,22 @@ def held_out_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "polarity string, test_rows bigint, positives bigint, auc double")
 
 
+def held_out_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's hits and false alarms on the held-out rows at every possible threshold."""
+    models = trained_models(spark, data_dir)
+    curves = [M.roc_curve(models.held_out(spark, polarity), "p").select(F.lit(polarity).alias("polarity"), "*")
+              for polarity, _ in R.POLARITIES]
+    return curves[0].unionByName(curves[1])
+
+
+def compare_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of both classifiers with and without story score and comment score."""
+    i = _inputs(data_dir)
+    return training.compare_score_features(
+        spark, i.comments(spark), i.submissions(spark), i.hand_labels(spark),
+        trained_models(spark, data_dir).vocabulary)
+
+
 def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored classifiers with the probabilities they gave when just fitted.
 
@@ -350,6 +367,18 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_rates(scored_corpus(spark, data_dir), [C.epoch_to_date("created_utc").alias("date")])
 
 
+def sentiment_by_reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current comments lie at each depth of a discussion, and their sentiment."""
+    i = _inputs(data_dir)
+    current, _ = load_or_compute(spark, stable_dir(spark, "current-comments", _key(data_dir)),
+                                 lambda: R.latest_versions(i.comments(spark)), fingerprint(source=i.key(spark)))
+    scored = scoring.score_joined(scoring.joined_for_scoring(current, i.submissions(spark)),
+                                  trained_models(spark, data_dir)).select("comment_id", "pos", "neg")
+    return scored.join(reply_depths(current), F.col("comment_id").eqNullSafe(F.col("id")), "left").groupBy(
+        "depth").agg(F.count(F.lit(1)).alias("comments"), F.avg("pos").alias("Positive"),
+                     F.avg("neg").alias("Negative"))
+
+
 def stale_recrawl_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per story, comments whose latest crawl blanked a body that an earlier crawl had."""
     return profiling.stale_recrawl_bodies(_inputs(data_dir).comments(spark))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumsense import schemas
-from forumsense.operators.reports import REPORT_NAMES, all_rates, reports_from_rates
+from forumsense.operators.reports import REPORT_NAMES, all_rates, chart_points, reports_from_rates
 from forumsense.plans.inputs import InputFolder
 from forumsense.plans.scoring import score_comment_sample
 from forumsense.plans.training import train_sentiment_models
@@ -71,6 +71,17 @@ def staged_summary(spark: SparkSession, staged: dict[str, DataFrame]) -> DataFra
     return out
 
 
+def staged_rows(staged: dict[str, DataFrame]) -> DataFrame:
+    """Every row of the staged tables in one layout: ``source, id, created_utc, score, text``."""
+    none = F.lit(None).cast("bigint")
+    columns = {"comments": ("id", "created_utc", "score", "body"),
+               "submissions": ("id", "created_utc", "score", "title"),
+               "hand_labels": ("Input_id", none, none, "labeldjt")}
+    parts = [staged[name].select(F.lit(name), *columns[name]).toDF(
+        "source", "id", "created_utc", "score", "text") for name in STAGED_TABLES]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def report_fingerprint(scored: DataFrame, regions: DataFrame, source_key: str, k: int) -> str:
     """Changes with the stored scores, the regions and ``k``.
 
@@ -128,6 +139,12 @@ def report_folder(spark: SparkSession, store_dir: str, name: str) -> str | None:
     return newest_attempt(spark, f"{store_dir}/{name}")
 
 
+def stored_chart_points(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The data behind all charts, from the reports that were written to ``store_dir``."""
+    return chart_points(*[read_report(spark, report_folder(spark, store_dir, name), REPORT_SCHEMAS[name])
+                          for name in ("day", "state", "submission_score", "comment_score")])
+
+
 def sentiment_report_run(spark: SparkSession, inputs: InputFolder, out_dir: str,
                          fraction: float = 0.02, reg_params=(1.0,),
                          stop_after: str | None = None) -> DataFrame:

@@ -20,12 +20,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumsense.operators import model as M
-from forumsense.operators.relational import POLARITIES, labelled_rows
+from forumsense.operators.corpus import add_ngrams
+from forumsense.operators.relational import (POLARITIES, join_submissions, labelled_rows,
+                                             split_labelled_rows)
+from forumsense.session import fresh_dir
 from forumsense.sources.files import write_parquet
 from forumsense.sources.stages import fingerprint, load_or_run
 
@@ -132,3 +135,37 @@ def train_sentiment_models(spark: SparkSession, comments: DataFrame, labels: Dat
                               vocab_size, min_df),
         fp)
     return load_models(folder, reused)
+
+
+def compare_score_features(spark: SparkSession, comments: DataFrame, submissions: DataFrame,
+                           labels: DataFrame, vocabulary: CountVectorizerModel) -> DataFrame:
+    """Whether a score helps the classifiers: ``polarity, features, train_rows, test_rows, auc, gain``.
+
+    All feature sets learn from and are judged on the same labelled comments,
+    those with a story and a score. Scores are log-scaled; a NULL story score
+    counts as 0.
+    """
+    usable = join_submissions(comments.where("body is not null and score is not null"), submissions)
+    labelled = usable.join(labels, F.col("comment_id") == F.col("Input_id")).select(
+        F.col("comment_id").alias("id"), "body", "labeldjt",
+        *[(F.signum(s) * F.log1p(F.abs(s))).alias(name) for name in ("submission_score", "comment_score")
+          for s in [F.coalesce(name, F.lit(0)).cast("double")]])
+    folder = fresh_dir(spark, "score-features")
+    write_parquet(split_labelled_rows(M.vectorize(add_ngrams(labelled), vocabulary, "terms")).select(
+        "polarity", "label", "half", "terms", "submission_score", "comment_score"), folder)
+    rows = spark.read.parquet(folder)
+    out = []
+    for polarity, _code in POLARITIES:
+        plain = None
+        for extra in ([], ["submission_score"], ["comment_score"]):
+            ready = VectorAssembler(inputCols=["terms", *extra], outputCol="features").transform(
+                rows.where(F.col("polarity") == polarity)).select("label", "half", "features").cache()
+            train, test = ready.where("half = 'train'"), ready.where("half = 'test'")
+            n = train.count()
+            auc = M.area_under_roc(M.probability(test, M.fit_classifier(train), "p"), "p") if n else None
+            plain = plain if extra else auc
+            out.append((polarity, "+".join(["terms", *extra]), n, test.count(), auc,
+                        None if auc is None or plain is None else auc - plain))
+            ready.unpersist()
+    return spark.createDataFrame(out, "polarity string, features string, train_rows bigint, "
+                                      "test_rows bigint, auc double, gain double")

@@ -20,9 +20,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     Columns are bound by header name, never by position: the file is read as
     strings and the declared columns are then picked by name and cast. Values
-    are not trimmed.
+    are not trimmed and may hold line breaks and doubled quotes, so each file
+    is read by one task: store a large table in many files.
     """
-    df = (spark.read.option("header", "true")
+    df = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
           .option("ignoreLeadingWhiteSpace", "false")
           .option("ignoreTrailingWhiteSpace", "false")
           .csv(path))

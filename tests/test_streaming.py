@@ -59,6 +59,19 @@ def test_daily_rates_stream_counts_late_rows_once(spark):
                             fresh_dir(spark, "test-daily-other-ckpt"))
 
 
+def test_busy_stories_are_dealt_out_without_changing_the_rows(spark):
+    from forumsense.schemas import SUBMISSIONS
+    comments = spark.createDataFrame(
+        [(f"c{i}", "t3_hot" if i % 10 else f"t3_s{i % 30}", "p", "u", i, "b", None, 1, 0, 0, None, 1)
+         for i in range(400)] + [("n", None, "p", "u", 1, "b", None, 1, 0, 0, None, 1)], COMMENTS)
+    stories = spark.createDataFrame(
+        [("hot", "Hot", 1, 1, "u", 360, "d", False), ("hot", "Hot again", 2, 1, "u", 5, "d", False),
+         ("s0", "Zero", 1, 1, "u", None, "d", False), ("s10", "Ten", 1, 1, "u", 9999, "d", False)], SUBMISSIONS)
+    dealt = R.join_busy_submissions(comments, stories, per_task=50)
+    assert sorted(dealt.collect(), key=str) == sorted(R.join_submissions(comments, stories).collect(), key=str)
+    assert dealt.count() > 2 * 360
+
+
 def test_a_second_stream_updates_the_table(spark):
     first, second, everything = _rounds(spark)
     table = CurrentTable(spark, fresh_dir(spark, "test-two-streams"))
