@@ -29,15 +29,18 @@ def _joined_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _of_kinds(kinds: list[str]) -> Column:
+    return F.filter("spans", lambda s: s["kind"].isin(kinds))
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts of the base kinds and all spans."""
     found = secrets.find_secrets(_table(spark, data_dir, "documents"))
     base = [r.kind for r in secrets.BASE_RULES]
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in base]
+    counts = [F.size(_of_kinds([k])).cast("long").alias(f"n_{k}") for k in base]
     return found.select(
         "doc_id", *counts,
-        F.sha2(_joined_spans(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        F.sha2(_joined_spans(_of_kinds(base)), 256).alias("base_sha256"),
         _joined_spans(F.col("spans")).alias("spans"))
 
 
