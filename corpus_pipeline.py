@@ -30,13 +30,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near copies.
+    """Keep one row of every group of near copies: one with the least id.
 
-    Documents without words or without an id are no copies and stay.
+    Rows are told apart by a number of their own, so copies that share an id or
+    have none count as copies too. Texts without words are no copies and stay.
     """
-    groups = similar_texts.group_similar(docs)
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = similar_texts.group_similar(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
