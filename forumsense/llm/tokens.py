@@ -3,7 +3,9 @@
 The file is the JSON format of the ``tokenizers`` library. Its path is a
 parameter; without one, ``byte_bpe_50k.json`` in the folder named by the
 environment variable ``TOKENIZER_DIR`` is used. Texts are split and merged by
-``tiktoken``, which gives the same ids several times faster.
+``tiktoken``, which gives the same ids several times faster. It cannot split a
+text with about a million white-space characters in a row; such a text is left
+to ``tokenizers``.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 FILE_NAME = "byte_bpe_50k.json"
 # How byte-level BPE splits a text before merging: endings such as 's, letters, digits,
@@ -60,6 +63,14 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ids, special_tokens=special)
 
 
+@lru_cache(maxsize=4)
+def slow_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def token_ids(text: str | None, path: str) -> np.ndarray:
     """The ids (uint32) of a text; a null text is an empty one."""
-    return encoding(path).encode_to_numpy(text or "", allowed_special="all")
+    try:
+        return encoding(path).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # the split pattern ran out of stack
+        return np.array(slow_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)

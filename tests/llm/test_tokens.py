@@ -39,6 +39,15 @@ def test_ids_and_automaton_equal_the_tokenizers_library(tokenizer):
         assert token_ids(text, tokenizer).tolist() == ids
 
 
+def test_a_very_long_run_of_white_space_is_encoded_whole(tokenizer):
+    # Made-up text with more white space in a row than the fast splitter can take.
+    text = "<|endoftext|>start" + " \n" * 600_000 + "end 12"
+    ids = token_ids(text, tokenizer)
+    assert ids.dtype == np.uint32
+    assert ids.tolist() == Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
+    assert Tokenizer.from_file(tokenizer).decode(ids.tolist(), skip_special_tokens=False) == text
+
+
 def test_encode_and_decode_keeps_every_row(spark, tokenizer):
     rows = encode_and_decode(_docs(spark, TEXTS), tokenizer).collect()
     assert {r["doc_id"]: r["decoded"] for r in rows} == {i: t or "" for i, t in enumerate(TEXTS)}
