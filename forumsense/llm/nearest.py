@@ -108,13 +108,19 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the ``k`` highest scores, highest first, ties to the smaller id."""
-    if len(scores) > k:
-        limit = np.partition(scores, len(scores) - k)[len(scores) - k]
-        at = np.flatnonzero(scores >= limit)
-    else:
-        at = np.arange(len(scores))
-    return at[np.lexsort((ids[at], -scores[at]))][:k]
+    """Positions of the ``k`` different ids that score highest, highest first, ties to the smaller id."""
+    rows = k
+    while True:
+        if len(scores) > rows:
+            limit = np.partition(scores, len(scores) - rows)[len(scores) - rows]
+            at = np.flatnonzero(scores >= limit)
+        else:
+            at = np.arange(len(scores))
+        at = at[np.lexsort((ids[at], -scores[at]))]
+        once = np.sort(np.unique(ids[at], return_index=True)[1])
+        if len(once) >= k or len(at) == len(scores):
+            return at[once[:k]]
+        rows *= 2  # repeated ids took up places
 
 
 def _search(pairs: DataFrame, queries: dict[int, np.ndarray], k: int) -> DataFrame:
@@ -137,10 +143,11 @@ def _search(pairs: DataFrame, queries: dict[int, np.ndarray], k: int) -> DataFra
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
-    """Merge partial results: ``query_id, rank, vec_id, score``."""
+    """Merge partial results: the best ``k`` ids of each query, each id once, with their ``rank``."""
+    once = F.expr("row_number() over (partition by query_id, vec_id order by score desc)")
     rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).drop("leaf").select(
-        "query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+    return (found.repartition("query_id").withColumn("once", once).where("once = 1").drop("once")
+            .withColumn("rank", rank.cast("int")).where(F.col("rank") <= k))
 
 
 def visits_needed(tree: KMeansTree, queries: dict[int, np.ndarray], true_leaves: dict[int, list[int]],
@@ -156,11 +163,12 @@ def visits_needed(tree: KMeansTree, queries: dict[int, np.ndarray], true_leaves:
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = RECALL,
                        id_col: str = "vec_id", vector_col: str = "embedding",
                        fitted_rows: int = FITTED_ROWS) -> DataFrame:
-    """The ``k`` rows with the largest inner product for every row where ``is_query`` holds.
+    """The ``k`` ids with the largest inner product for every id where ``is_query`` holds.
 
     Returns ``query_id, rank, vec_id, score``, nearest first and ties to the
     smaller id, with scores in double precision on the original vectors. A
-    query never finds its own id. Vectors that are null, zero or hold null or
+    query never finds its own id. Rows that share an id count as one: an id is
+    found once, by the best score among its vectors. Vectors that are null, zero or hold null or
     non-finite components take no part; all others must have equal length.
     """
     valid = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
@@ -182,9 +190,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
 
     asked = dict(zip(sample["id"].to_pylist()[:CALIBRATION_QUERIES], rows))
     exact: dict[int, list[int]] = {}
-    full_scan = _search(index.select("id", "v", "leaf"), asked, k)
-    rank = F.expr("row_number() over (partition by query_id order by score desc, vec_id)")
-    for r in full_scan.withColumn("rank", rank).where(F.col("rank") <= k).collect():
+    for r in _nearest(_search(index.select("id", "v", "leaf"), asked, k), k).collect():
         exact.setdefault(r["query_id"], []).append(r["leaf"])
     visits = visits_needed(tree, asked, exact, recall)
 
@@ -226,4 +232,4 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
 
     found = blocks.groupBy("leaf", "block").cogroup(visits_of.groupBy("leaf", "block")).applyInArrow(
         compare, "query_id long, vec_id long, score double")
-    return _nearest(found, k)
+    return _nearest(found, k).select("query_id", "rank", "vec_id", "score")

@@ -56,3 +56,28 @@ def test_nearest_neighbours_equal_brute_force(spark, monkeypatch):
         hits += len({i for i, _ in near} & set(np.lexsort((np.arange(len(d)), -scores))[:10]))
     assert hits >= 0.9 * 10 * len(found)
     assert nearest.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_repeated_rows_take_no_places_of_other_neighbours(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(90, 8))
+    # Every id twice, some five times more, and some with a second, different vector.
+    rows = [(i, v) for i, v in enumerate(x)] * 2 + [(i, x[i]) for i in range(30)] * 5
+    rows += [(i, v) for i, v in enumerate(rng.normal(size=(40, 8)))]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest.nearest_neighbours(table.repartition(4), F.col("vec_id") % 20 == 0, k=10, recall=1.0).collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    assert sorted(found) == [0, 20, 40, 60, 80]
+    hits = 0
+    for q, near in found.items():
+        best = {}
+        for a in (v for i, v in rows if i == q):
+            for i, b in rows:
+                if i != q:
+                    best[i] = max(best.get(i, -np.inf), float(a @ b))
+        expected = sorted(best, key=lambda i: (-best[i], i))[:10]
+        assert [r for r, _, _ in sorted(near)] == list(range(1, 11)) and len({i for _, i, _ in near}) == 10
+        assert all(abs(best[i] - s) < 1e-9 for _, i, s in near if i in expected)
+        hits += len({i for _, i, _ in near} & set(expected))
+    assert hits >= 48
