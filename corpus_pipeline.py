@@ -22,9 +22,15 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, fitted on ``labels``, rejects."""
+    """Drop documents that the quality classifier, fitted on ``labels``, rejects.
+
+    Raises ``ValueError`` if there are documents but none to learn from: without
+    labelled texts the classifier would reject every document.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality_classifier.fit_classifier(docs, labels)
+    if not model.fitted_rows and not docs.isEmpty():
+        raise ValueError("no document outside the held-out ids has a quality label to learn from")
     scored = quality_classifier.score(docs, model)
     return scored.where(F.col("score") >= quality_classifier.KEEP_FROM).select(*docs.columns)
 

@@ -20,13 +20,15 @@ class BoostedTrees:
     """Node ``i`` of a tree has the children ``2 i + 1`` and ``2 i + 2``.
 
     ``feature[t, i]`` is compared with ``limit[t, i]``; a value above it goes
-    right. ``value[t, leaf]`` is added to the log-odds ``base``.
+    right. ``value[t, leaf]`` is added to the log-odds ``base``. ``fitted_rows``
+    tells how many rows the trees were learnt from.
     """
 
     base: float
     feature: np.ndarray
     limit: np.ndarray
     value: np.ndarray
+    fitted_rows: int
 
     def probability(self, rows: np.ndarray) -> np.ndarray:
         depth = int(np.log2(self.value.shape[1]))
@@ -46,7 +48,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, r
     features, nodes = rows.shape[1], 2**depth - 1
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     model = BoostedTrees(float(np.log(share / (1 - share))), np.zeros((trees, nodes), np.int64),
-                         np.full((trees, nodes), np.inf), np.zeros((trees, nodes + 1)))
+                         np.full((trees, nodes), np.inf), np.zeros((trees, nodes + 1)), len(rows))
     if not len(rows):
         return model
     cuts = [np.unique(np.quantile(c, np.linspace(0, 1, BINS)[1:-1])) for c in rows.T]

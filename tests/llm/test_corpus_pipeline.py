@@ -2,7 +2,10 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
+from forumsense.session import fresh_dir
 
 
 def _text(seed, n=60):
@@ -22,3 +25,18 @@ def test_one_row_of_each_group_of_copies_keeps_its_text(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
     cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
     assert sorted(map(str, map(tuple, cut.collect()))) == sorted(map(str, expected))
+
+
+def _with_labels(spark, labels):
+    folder = fresh_dir(spark, "test-pipeline")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
+def test_labels_that_match_no_document_are_an_error(spark):
+    docs = spark.createDataFrame([(i, _text(i)) for i in range(8)], "doc_id long, text string")
+    for labels in [], [(100 + i, 1) for i in range(8)]:
+        folder = _with_labels(spark, labels)
+        with pytest.raises(ValueError, match="quality label"):
+            corpus_pipeline.keep_good_texts(spark, docs, folder)
+        assert corpus_pipeline.keep_good_texts(spark, docs.limit(0), folder).count() == 0
