@@ -21,6 +21,15 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _plainly_named(docs: DataFrame) -> DataFrame:
+    """``docs`` with columns other than ``doc_id`` and ``text`` named by their place.
+
+    Operators replace columns that are named like those they add; under these
+    names all keep their values.
+    """
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on ``labels``, rejects.
 
@@ -31,8 +40,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = quality_classifier.fit_classifier(docs, labels)
     if not model.fitted_rows and not docs.isEmpty():
         raise ValueError("no document outside the held-out ids has a quality label to learn from")
-    scored = quality_classifier.score(docs, model)
-    return scored.where(F.col("score") >= quality_classifier.KEEP_FROM).select(*docs.columns)
+    plain = _plainly_named(docs)
+    good = quality_classifier.score(plain, model).where(F.col("score") >= quality_classifier.KEEP_FROM)
+    return good.select(*plain.columns).toDF(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,17 +51,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows are told apart by a number of their own, so copies that share an id or
     have none count as copies too. Texts without words are no copies and stay.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    plain = _plainly_named(docs)
+    rows = stored(plain.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
     groups = similar_texts.group_similar(rows.select(F.col("_row").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("_row"), "component_id")
     kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "_row", "left_semi").select(*plain.columns).toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of all documents."""
-    return _with_length(repeated_passages.remove_repeats(docs).select(*docs.columns))
+    plain = _plainly_named(docs)
+    return _with_length(repeated_passages.remove_repeats(plain).select(*plain.columns).toDF(*docs.columns))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

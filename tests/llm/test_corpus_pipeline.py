@@ -40,3 +40,19 @@ def test_labels_that_match_no_document_are_an_error(spark):
         with pytest.raises(ValueError, match="quality label"):
             corpus_pipeline.keep_good_texts(spark, docs, folder)
         assert corpus_pipeline.keep_good_texts(spark, docs.limit(0), folder).count() == 0
+
+
+def test_columns_named_like_those_of_an_operator_keep_their_values(spark):
+    # Made-up texts: sentences are good, symbols are not.
+    rows = [(i, f"The committee met on day {i} and talked about plans for the town." if i % 2 else "$$ ## % " * 9,
+             f"s{i}", i + 1000, i + 2000, f"r{i}", f"k{i}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Score string, n_words long, n_removed long, "
+                                       "_row string, id_key string")
+    folder = _with_labels(spark, [(i, i % 2) for i in range(200)])
+    good = corpus_pipeline.keep_good_texts(spark, docs, folder)
+    assert good.columns == docs.columns and sorted(map(tuple, good.collect())) == rows[1::2]
+    for stage in corpus_pipeline.keep_one_of_similar, corpus_pipeline.cut_repeated_passages:
+        kept = stage(spark, docs.where("doc_id % 2 = 1"), folder)
+        assert kept.columns == docs.columns
+        found = [tuple(r) for r in kept.collect()]
+        assert found and set(found) <= set(rows)
