@@ -1,7 +1,7 @@
 """The jobs of this package over a folder of tables, one function of ``(spark, data_dir)`` each.
 
-``data_dir`` holds ``documents``, ``pages``, ``embeddings`` and ``labels`` as
-Parquet. Every job works on whole tables and whole texts. Digest columns let two
+``data_dir`` holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` and
+``labels`` as Parquet. Every job works on whole tables and whole texts. Digest columns let two
 runs be compared without storing the texts.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumsense.llm import (bpe_automaton, nearest, packing, quality_classifier, quality_rules,
+from forumsense.llm import (alignment, bpe_automaton, contamination, nearest, packing, quality_classifier, quality_rules,
                             repeated_passages, secrets, similar_texts, training_order, url_reputation)
 from forumsense.llm.words import WHITE
 from forumsense.session import fresh_dir
@@ -100,3 +100,19 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents connected by sharing nine tenths of their three-word sequences."""
     return similar_texts.group_similar(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, aligned, and how usual its links are."""
+    aligned = alignment.align_tokens(_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items."""
+    found = contamination.find_benchmark(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))

@@ -64,8 +64,10 @@ def encoding(path: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=4)
-def slow_tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+def slow_tokenizer(path: str, special_as_text: bool = False) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = special_as_text
+    return tokenizer
 
 
 def token_ids(text: str | None, path: str) -> np.ndarray:
@@ -74,3 +76,11 @@ def token_ids(text: str | None, path: str) -> np.ndarray:
         return encoding(path).encode_to_numpy(text or "", allowed_special="all")
     except ValueError:  # the split pattern ran out of stack
         return np.array(slow_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def plain_token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text in which the strings of special tokens are text like any other."""
+    try:
+        return encoding(path).encode_to_numpy(text, disallowed_special=())
+    except ValueError:  # the split pattern ran out of stack
+        return np.array(slow_tokenizer(path, True).encode(text, add_special_tokens=False).ids, np.uint32)
