@@ -59,25 +59,30 @@ def join_submissions(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     return c.join(s, c["link_id"] == s["submission_id"], "inner").select(*JOINED_COLUMNS)
 
 
+def busy_stories(comments: DataFrame, per_task: int = COMMENTS_PER_TASK) -> DataFrame:
+    """``story, parts`` of the stories with more than ``per_task`` rows in ``comments``.
+
+    There are fewer of them than rows of ``comments`` divided by ``per_task``.
+    """
+    return comments.groupBy(strip_id_prefix("link_id").alias("story")).agg(
+        F.ceil(F.count(F.lit(1)) / per_task).cast("int").alias("parts")).where("story is not null and parts > 1")
+
+
 def join_busy_submissions(comments: DataFrame, submissions: DataFrame,
                           per_task: int = COMMENTS_PER_TASK) -> DataFrame:
     """``join_submissions`` with the comments of busy stories dealt out over several tasks.
 
-    For streams, where Spark does not split a skewed key by itself. A story
-    with more than ``per_task`` comments, by its ``num_comments``, is repeated
-    once per part and each of its comments looks in one part, so the rows are
-    the same even where ``num_comments`` is wrong.
+    For batches of a stream, where Spark does not split a skewed key by itself.
+    Busy stories are found by counting ``comments``, which is read twice, so
+    persist it if that is dear. A busy story is repeated once per part, and each
+    of its comments looks in one part.
     """
-    busy = (submissions.where(F.col("num_comments") > per_task).groupBy(F.col("id").alias("_busy"))
-            .agg(F.ceil(F.max("num_comments") / per_task).cast("int").alias("_parts")))
-    if not fits_broadcast(busy):
-        return join_submissions(comments, submissions)
-    parts = F.coalesce("_parts", F.lit(1))
-    c = (project_comments(comments).join(F.broadcast(busy), F.col("link_id") == F.col("_busy"), "left")
-         .select("*", F.pmod(F.xxhash64("comment_id", "created_utc"), parts).cast("int").alias("_part"))
-         .drop("_busy", "_parts"))
-    s = (project_submissions(submissions)
-         .join(F.broadcast(busy), F.col("submission_id") == F.col("_busy"), "left")
+    busy = F.broadcast(busy_stories(comments, per_task))
+    parts = F.coalesce("parts", F.lit(1))
+    c = (project_comments(comments).join(busy, F.col("link_id") == F.col("story"), "left")
+         .select("*", F.pmod(F.xxhash64("comment_id", "created_utc", "body"), parts).cast("int").alias("_part"))
+         .drop("story", "parts"))
+    s = (project_submissions(submissions).join(busy, F.col("submission_id") == F.col("story"), "left")
          .select("submission_id", "title", "submission_score",
                  F.explode(F.sequence(F.lit(0), parts - 1)).alias("_story_part")))
     return c.join(s, (F.col("link_id") == F.col("submission_id")) & (F.col("_part") == F.col("_story_part"))

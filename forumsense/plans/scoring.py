@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forumsense.operators.corpus import add_ngrams
@@ -26,8 +28,6 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     projections only: the partition count of such a plan is known without
     running anything.
     """
-    if df.isStreaming:
-        return df
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return spread_rows(df, want)
@@ -35,18 +35,19 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
 
 
 def joined_for_scoring(comments: DataFrame, submissions: DataFrame,
-                       fraction: float | None = None, spread: bool = True) -> DataFrame:
+                       fraction: float | None = None, spread: bool = True,
+                       join: Callable[[DataFrame, DataFrame], DataFrame] = join_submissions) -> DataFrame:
     """Comments joined to their stories, sarcasm and quotes dropped, optionally sampled.
 
     The sample (a hash of the comment id) and the body filter are plain
     filters on the comment side, so they run at the scan, before the join.
     The filtered comments are spread over the cluster there, if the scan is
     narrow, so the heavy text work after the join uses every core; without text
-    work to follow, turn ``spread`` off.
+    work to follow, turn ``spread`` off. ``join`` may be another way to the same rows.
     """
     c = comments if fraction is None else sample_by_key(comments, "id", fraction)
     kept = drop_sarcasm_and_quotes(c)
-    return join_submissions(spread_if_narrow(kept) if spread else kept, submissions)
+    return join(spread_if_narrow(kept) if spread else kept, submissions)
 
 
 def score_joined(joined: DataFrame, models: TrainedModels) -> DataFrame:

@@ -2,9 +2,11 @@
 
 An upsert writes only its own rows, one per key, and then commits a marker
 naming them, so it costs as much as the batch and a failed one leaves no trace.
-Reading merges the last complete copy with the increments after it; ``compact``
-stores that merged table as a new complete copy, to keep reading cheap. Markers
-carry a tag (for example a stream's batch) so that a replayed batch is skipped.
+Reading merges the last complete copy with the increments that it does not
+cover; ``compact`` stores that merged table as a new complete copy, to keep
+reading cheap. A complete copy's marker names what it was made from, so upserts
+that finish while it is being written are still read after it. Markers carry a
+tag (for example a stream's batch) so that a replayed batch is skipped.
 Nothing is overwritten or deleted here.
 """
 
@@ -13,8 +15,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumsense.operators.relational import latest_versions, merge_versions
+from forumsense.operators.sizing import broadcast_if_small
 from forumsense.sources.files import write_parquet
 from forumsense.sources.markers import all_targets, has_tag, write_marker
 
@@ -28,13 +32,20 @@ class CurrentTable:
         return has_tag(self.spark, f"{self.folder}/commits", tag)
 
     def increments(self) -> tuple[str | None, list[str]]:
-        """The last complete copy and the increments written after it."""
+        """The last complete copy and the increments that it does not cover."""
         targets = all_targets(self.spark, f"{self.folder}/commits")
-        whole = max((i for i, t in enumerate(targets) if "/complete/" in t), default=-1)
-        return (targets[whole] if whole >= 0 else None), targets[whole + 1:]
+        complete = next((t for t in reversed(targets) if "/complete/" in t), None)
+        covered, open_ = set(), [complete]
+        while open_:  # a copy made from an earlier one covers what that one covers
+            found = [t for t in targets.get(open_.pop(), []) if t not in covered]
+            covered.update(found)
+            open_ += found
+        return complete, [t for t in targets if "/complete/" not in t and t not in covered]
 
     def read(self) -> DataFrame:
-        complete, later = self.increments()
+        return self._merged(*self.increments())
+
+    def _merged(self, complete: str | None, later: list[str]) -> DataFrame:
         if complete is None and not later:
             raise FileNotFoundError(f"no committed version under {self.folder}")
         if complete is None:
@@ -44,10 +55,25 @@ class CurrentTable:
             return current
         return merge_versions(current, self.spark.read.parquet(*later), self.key, self.version)
 
-    def _write(self, df: DataFrame, kind: str, tag: str) -> None:
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``keys``, a table of that one column without repeats.
+
+        If the keys fit a broadcast, stored rows of other keys are dropped where
+        they are read, and only the rest is merged.
+        """
+        complete, later = self.increments()
+        parts = [p for p in (complete, *later) if p]
+        if not parts:
+            raise FileNotFoundError(f"no committed version under {self.folder}")
+        stored = self.spark.read.parquet(*parts)
+        wanted = broadcast_if_small(keys.select(F.col(self.key).alias("_wanted")))
+        return latest_versions(stored.join(wanted, F.col(self.key).eqNullSafe(F.col("_wanted")), "left_semi"),
+                               self.key, self.version)
+
+    def _write(self, df: DataFrame, kind: str, tag: str, covers: list[str] | None = None) -> None:
         path = f"{self.folder}/{kind}/{uuid.uuid4().hex}"
         write_parquet(df, path)
-        write_marker(self.spark, f"{self.folder}/commits", path, tag)
+        write_marker(self.spark, f"{self.folder}/commits", path, tag, covers)
 
     def create(self, base: DataFrame, tag: str = "base") -> None:
         """Store the current table of a first batch: one row per key, newest version."""
@@ -68,4 +94,5 @@ class CurrentTable:
         """Store the merged table as a complete copy, unless nothing came after the last one."""
         complete, later = self.increments()
         if later:
-            self._write(self.read(), "complete", f"compact-{uuid.uuid4().hex}")
+            self._write(self._merged(complete, later), "complete", f"compact-{uuid.uuid4().hex}",
+                        [p for p in (complete, *later) if p])

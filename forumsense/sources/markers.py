@@ -18,16 +18,16 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-_SCHEMA = "target string, tag string, committed_at double"
+_SCHEMA = "target string, tag string, committed_at double, covers array<string>"
 
 
 def _digest(tag: str) -> str:
     return hashlib.sha256(tag.encode("utf-8")).hexdigest()[:24]
 
 
-def write_marker(spark: SparkSession, folder: str, target: str, tag: str) -> None:
-    """Record that ``target`` is finished, under ``tag``."""
-    row = spark.createDataFrame([(target, tag, time.time())], _SCHEMA)
+def write_marker(spark: SparkSession, folder: str, target: str, tag: str, covers: list[str] | None = None) -> None:
+    """Record that ``target`` is finished, under ``tag``; ``covers`` names targets whose rows it holds."""
+    row = spark.createDataFrame([(target, tag, time.time(), covers or [])], _SCHEMA)
     number = max((int(_name(f).split("-")[0]) for f in _files(spark, folder, "*")), default=0) + 1
     name = f"{number:020d}-{_digest(tag)}"
     row.coalesce(1).write.mode("errorifexists").json(f"{folder.rstrip('/')}/{name}")
@@ -65,10 +65,10 @@ def has_tag(spark: SparkSession, folder: str, tag: str) -> bool:
     return bool(_files(spark, folder, f"*-{_digest(tag)}"))
 
 
-def all_targets(spark: SparkSession, folder: str) -> list[str]:
-    """The targets of all markers, oldest first."""
+def all_targets(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The targets of all markers, oldest first, with the targets that each one covers."""
     files = sorted(_files(spark, folder, "*"), key=_name)
     if not files:
-        return []
-    rows = spark.read.schema(_SCHEMA).json(files).select("target", "_metadata.file_path").collect()
-    return [r["target"] for r in sorted(rows, key=lambda r: _name(r["file_path"]))]
+        return {}
+    rows = spark.read.schema(_SCHEMA).json(files).select("target", "covers", "_metadata.file_path").collect()
+    return {r["target"]: r["covers"] or [] for r in sorted(rows, key=lambda r: _name(r["file_path"]))}

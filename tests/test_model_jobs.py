@@ -2,15 +2,18 @@
 
 import datetime
 import hashlib
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from forumsense.operators import relational as R
-from forumsense.plans import jobs, refresh
+from forumsense.operators.incremental import DailyState, day_totals, rates_from_totals
+from forumsense.plans import discussion_jobs, jobs, refresh
 from forumsense.schemas import COMMENTS, HAND_LABELS, REGIONS, SUBMISSIONS
 from forumsense.session import fresh_dir
+from forumsense.sources.current_table import CurrentTable
 
 
 def _unit(salt, key):
@@ -140,3 +143,80 @@ def test_comparing_score_features(spark, crawl):
             r = rows[polarity, name]
             assert (r["train_rows"], r["test_rows"]) == (plain["train_rows"], plain["test_rows"])
             assert r["gain"] == pytest.approx(r["auc"] - plain["auc"])
+
+
+def test_refresh_goes_on_after_a_stop(spark, crawl, monkeypatch):
+    folder = crawl[0]
+    comments, stories = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("comments", "submissions"))
+    models = jobs.trained_models(spark, folder)
+    out = fresh_dir(spark, "test-stopped-refresh")
+    refresh.take_in_crawl(spark, comments.where("retrieved_on = 1"), stories, models, out)
+    later = comments.where("retrieved_on > 1")
+    add = DailyState.add
+
+    def stop(*_):
+        raise RuntimeError("stopped after the scores were stored")
+
+    monkeypatch.setattr(DailyState, "add", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.take_in_crawl(spark, later, stories, models, out)
+    monkeypatch.setattr(DailyState, "add", add)
+    monkeypatch.setattr(refresh, "MOST_INCREMENTS", 2)  # so that the tables are compacted on the way
+    for _ in range(2):
+        got = sorted(refresh.take_in_crawl(spark, later, stories, models, out).collect())
+        anew = rates_from_totals(day_totals(CurrentTable(spark, f"{out}/scores").read().where("pos is not null")))
+        assert [(r["date"], r["Positive"], r["Negative"]) for r in got] == sorted(map(tuple, anew.collect()))
+    complete, later = CurrentTable(spark, f"{out}/scores").increments()
+    assert complete is not None and len(later) <= 1
+
+
+def test_an_altered_model_shows_after_reloading(spark, crawl):
+    folder = fresh_dir(spark, "test-altered")
+    for table in ("comments", "hand_labels"):
+        spark.read.parquet(f"{crawl[0]}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    same = {r["polarity"]: r for r in jobs.save_and_reload_models(spark, folder).collect()}
+    models = jobs.trained_models(spark, folder)
+    for polarity, _ in R.POLARITIES:
+        assert same[polarity]["rows"] == models.held_out(spark, polarity).count() > 100
+        assert same[polarity]["max_abs_diff"] == 0
+    models.negative.write().overwrite().save(f"{models.folder}/models/positive")
+    altered = {r["polarity"]: r["max_abs_diff"] for r in jobs.save_and_reload_models(spark, folder).collect()}
+    assert altered["positive"] > 0.01 and altered["negative"] == 0
+
+
+def test_counts_texts_and_weights_behind_the_reports(spark, crawl):
+    folder, comments, _ = crawl
+    kept = {c[0]: c for c in comments if c[1] == "t3_s" and "/s" not in c[5] and c[11] == 1}
+    days = [datetime.date(2018, 11, 6 + k) for k in range(3)]
+    counts = {(r["state"], r["date"]): r["comments"] for r in jobs.flair_state_day_counts(spark, folder).collect()}
+    assert counts == Counter((c[6], days[(c[4] - 1541462400) // 86400]) for c in kept.values() if c[6] in ("Ohio", "Texas"))
+
+    scored = {(r["comment_id"], r["body"]): r for r in jobs.scored_corpus(spark, folder).collect()}
+    listed = {(r["comment_id"], r["body"]): tuple(r) for r in jobs.negative_comments_with_flair(spark, folder).collect()}
+    assert listed == {k: (k[0], r["author_flair_text"], "T", k[1], r["p_neg"]) for k, r in scored.items()
+                      if r["neg"] == 1 and r["author_flair_text"] is not None}
+    assert 0 < len(listed) < len(scored)
+
+    weights = {p: {} for p, _ in R.POLARITIES}
+    for r in jobs.classifier_term_weights(spark, folder).collect():
+        weights[r["polarity"]][r["term"]] = r["weight"]
+    assert weights["positive"]["love"] > 0 > weights["positive"]["hate"]
+    assert weights["negative"]["hate"] > 0 > weights["negative"]["love"]
+    # A probability is the sigmoid of the intercept and the weights of the terms that are there.
+    terms = {r["id"]: set(r["ngrams"]) for r in jobs.ngram_terms(spark, folder).collect() if r["id"] in ("c8", "c9")}
+    for i, found in terms.items():
+        odds = sum(w for t, w in weights["positive"].items() if t is None or t in found)
+        assert scored[i, kept[i][5]]["p_pos"] == pytest.approx(1 / (1 + math.exp(-odds)))
+
+
+def test_discussion_jobs_cover_current_comments(spark, crawl):
+    folder, comments, _ = crawl
+    current = {c[0]: c for c in sorted(comments, key=lambda c: c[11])}
+    kept = {i for i, c in current.items() if c[1] == "t3_s" and "/s" not in c[5]}
+    assert {r["comment_id"] for r in discussion_jobs.sentiment_before_reply(spark, folder).collect()} == kept
+    assert sum(r["comments"] for r in discussion_jobs.discussion_bursts(spark, folder).collect()) == len(kept)
+    periods = discussion_jobs.active_authors_by_period(spark, folder)
+    again = discussion_jobs.active_authors_by_period(spark, folder)
+    assert sorted(periods.collect()) == sorted(again.collect()) and {r["authors"] for r in again.collect()} == {1}
+    assert {r["state"] for r in discussion_jobs.telling_terms_by_state(spark, folder).collect()} == {"Ohio", "Texas"}
+    assert {str(r["date"]) for r in discussion_jobs.trending_terms(spark, folder).collect()} == {"2018-11-07", "2018-11-08"}

@@ -4,9 +4,9 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from forumsense.operators.incremental import DailyState, day_totals, rates_from_totals
+from forumsense.operators.incremental import DailyState, day_totals, rates_from_totals, total_changes
 from forumsense.session import fresh_dir
-from forumsense.sources import ingest
+from forumsense.sources import current_table, ingest
 from forumsense.sources.current_table import CurrentTable
 from forumsense.sources.files import read_report, write_report
 from forumsense.sources.stages import committed_attempt, load_or_compute, new_attempt
@@ -189,6 +189,41 @@ def test_upsert_writes_only_the_increment(spark):
     assert table.increments()[1] == [] and sorted(table.read().collect()) == before
 
 
+def test_upserts_during_compaction_are_kept(spark, monkeypatch):
+    table = CurrentTable(spark, fresh_dir(spark, "test-compaction"))
+    table.create(spark.createDataFrame([_comment("a", 1, "a1"), _comment("b", 1, "b1")], COMMENTS))
+    table.upsert(spark.createDataFrame([_comment("a", 2, "a2")], COMMENTS))
+    write, late = current_table.write_parquet, [_comment("c", 1, "c1"), _comment("b", 5, "b5")]
+
+    def write_while_others_upsert(df, path):
+        if "/complete/" in path and late:
+            row = late.pop()
+            CurrentTable(spark, table.folder).upsert(spark.createDataFrame([row], COMMENTS))
+        write(df, path)
+
+    monkeypatch.setattr(current_table, "write_parquet", write_while_others_upsert)
+    want = {"a": "a2", "b": "b5"}
+    for _ in range(2):
+        table.compact()
+        assert {r["id"]: r["body"] for r in table.read().collect()} == want
+        assert len(table.increments()[1]) == 1
+        want["c"] = "c1"
+    table.compact()
+    assert table.increments()[1] == [] and {r["id"]: r["body"] for r in table.read().collect()} == want
+    wanted = spark.createDataFrame([("b",), ("zzz",)], "id string")
+    assert [r["body"] for r in table.rows_of(wanted).collect()] == ["b5"]
+
+
+def test_signed_changes_per_day(spark):
+    schema = "created_utc bigint, pos int, neg int"
+    old = spark.createDataFrame([(1541462400, 1, 0), (1541548800, 0, 1), (None, 1, 1)], schema)
+    new = spark.createDataFrame([(1541548800, 1, 1), (None, 0, 0)], schema)
+    state = DailyState(spark, fresh_dir(spark, "test-signed"))
+    state.fold_in(old)
+    state.add(total_changes(new, old.where("pos = 1")))  # the first day loses its only row
+    assert {str(r["date"]): tuple(r)[1:] for r in state.totals().collect()} == {"2018-11-07": (1, 2, 2), "None": (0, 0, 1)}
+
+
 def test_a_retried_fold_counts_once(spark):
     day = spark.createDataFrame([(1541462400, 1, 0)], "created_utc bigint, pos int, neg int")
     state = DailyState(spark, fresh_dir(spark, "test-daily-retry"))

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumsense.operators import relational as R
-from forumsense.operators.incremental import day_totals, rates_from_totals
-from forumsense.schemas import COMMENTS
+from forumsense.operators.incremental import DailyState, day_totals, rates_from_totals
+from forumsense.schemas import COMMENTS, SUBMISSIONS
 from forumsense.session import fresh_dir
+from forumsense.sources.batch_table import BatchTable
 from forumsense.sources.current_table import CurrentTable
 from forumsense.streaming import jobs as S
 
@@ -48,28 +49,51 @@ def test_daily_rates_stream_counts_late_rows_once(spark):
 
     folder = fresh_dir(spark, "test-daily-in")
     checkpoint = fresh_dir(spark, "test-daily-ckpt")
-    out = fresh_dir(spark, "test-daily-out")
-    for batch in (first, second):
+    state = DailyState(spark, fresh_dir(spark, "test-daily-out"))
+    for batch in (first, second, first.limit(0)):
         batch.repartition(2).write.mode("append").parquet(folder)
-        S.start_daily_rates(flags(S.read_comment_stream(spark, folder)), out, checkpoint).awaitTermination()
-    got = sorted(S.daily_rates_from_updates(spark, out).collect())
-    assert got == sorted(rates_from_totals(day_totals(flags(everything))).collect())
-    with pytest.raises(ValueError, match="was fed by the stream"):
-        S.start_daily_rates(flags(S.read_comment_stream(spark, folder)), out,
-                            fresh_dir(spark, "test-daily-other-ckpt"))
+        S.start_daily_rates(S.read_comment_stream(spark, folder), flags, state, checkpoint).awaitTermination()
+    assert sorted(state.report().collect()) == sorted(rates_from_totals(day_totals(flags(everything))).collect())
 
 
-def test_busy_stories_are_dealt_out_without_changing_the_rows(spark):
-    from forumsense.schemas import SUBMISSIONS
+@pytest.fixture
+def no_broadcasts(spark):
+    """Every join shuffles, and small partitions stay apart."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_busy_stories_are_dealt_out_without_changing_the_rows(spark, no_broadcasts):
     comments = spark.createDataFrame(
         [(f"c{i}", "t3_hot" if i % 10 else f"t3_s{i % 30}", "p", "u", i, "b", None, 1, 0, 0, None, 1)
-         for i in range(400)] + [("n", None, "p", "u", 1, "b", None, 1, 0, 0, None, 1)], COMMENTS)
+         for i in range(400)] + [("n", None, "p", "u", 1, "b", None, 1, 0, 0, None, 1)] * 60, COMMENTS)
+    # The sites' own comment counts are wrong: the busy story reports none, a quiet one thousands.
     stories = spark.createDataFrame(
-        [("hot", "Hot", 1, 1, "u", 360, "d", False), ("hot", "Hot again", 2, 1, "u", 5, "d", False),
+        [("hot", "Hot", 1, 1, "u", 0, "d", False), ("hot", "Hot again", 2, 1, "u", 5, "d", False),
          ("s0", "Zero", 1, 1, "u", None, "d", False), ("s10", "Ten", 1, 1, "u", 9999, "d", False)], SUBMISSIONS)
-    dealt = R.join_busy_submissions(comments, stories, per_task=50)
-    assert sorted(dealt.collect(), key=str) == sorted(R.join_submissions(comments, stories).collect(), key=str)
-    assert dealt.count() > 2 * 360
+    assert [tuple(r) for r in R.busy_stories(comments, 50).collect()] == [("hot", 8)]
+
+    def tasks(joined):
+        return joined.where("submission_id = 'hot'").select(F.spark_partition_id()).distinct().count()
+
+    dealt, plain = R.join_busy_submissions(comments, stories, per_task=50), R.join_submissions(comments, stories)
+    assert sorted(dealt.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert dealt.count() > 2 * 360 and tasks(plain) == 1 and tasks(dealt) > 3
+
+
+def test_batches_are_taken_in_once(spark):
+    table = BatchTable(spark, fresh_dir(spark, "test-batches"))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    assert table.append(spark.range(3), "monday") and not table.append(spark.range(3), "monday")
+    spark.range(9).write.parquet(f"{table.folder}/batches/stopped")  # no marker
+    assert table.append(spark.range(2), "tuesday") and table.read().count() == 5
 
 
 def test_a_second_stream_updates_the_table(spark):
