@@ -24,6 +24,16 @@ def comment_terms(comments: DataFrame, keys: list[str]) -> DataFrame:
         *keys, F.array_remove(F.array_distinct("ngrams"), "").alias("terms"))
 
 
+def _count(terms: DataFrame, key: str) -> DataFrame:
+    """``key, term, y``: how many comments of each key have a term.
+
+    An outer explode, because Spark would check the arrays of a plain one in a
+    filter before it, and so make all terms twice.
+    """
+    return terms.select(key, F.explode_outer("terms").alias("term")).where("term is not null").groupBy(
+        key, "term").agg(F.count(F.lit(1)).alias("y"))
+
+
 def _first(ranked: DataFrame, key: str, order: list, k: int) -> DataFrame:
     """The first ``k`` rows of each ``key``; every task keeps only its own first rows before they meet."""
     return ranked.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(
@@ -40,7 +50,7 @@ def telling_terms(terms: DataFrame, key: str = "state", k: int = 20, prior: floa
     """
     sizes = terms.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = sizes.agg(F.sum("n").alias("all"))  # one row
-    counts = terms.select(key, F.explode("terms").alias("term")).groupBy(key, "term").agg(F.count(F.lit(1)).alias("y"))
+    counts = _count(terms, key)
     overall = counts.groupBy("term").agg(F.sum("y").alias("with_term"))
     rows = counts.join(overall, "term").join(F.broadcast(sizes.join(F.broadcast(total))), key).where(
         F.col("with_term") < F.col("all"))
@@ -64,10 +74,8 @@ def trending_terms(terms: DataFrame, k: int = 20, days: int = DAYS_BEFORE) -> Da
     before = Window.orderBy(number).rangeBetween(-days, -1)  # over one row per day
     sizes = terms.groupBy("date").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "earlier_n", F.sum("n").over(before)).where("earlier_n > 0")
-    counts = terms.select("date", F.explode("terms").alias("term")).groupBy("date", "term").agg(
-        F.count(F.lit(1)).alias("y"))
     of_term = Window.partitionBy("term").orderBy(number).rangeBetween(-days, -1)
     share, earlier = F.col("y") / F.col("n"), F.coalesce("earlier_y", F.lit(0)) / F.col("earlier_n")
-    rated = counts.withColumn("earlier_y", F.sum("y").over(of_term)).join(sizes, "date").select(
+    rated = _count(terms, "date").withColumn("earlier_y", F.sum("y").over(of_term)).join(sizes, "date").select(
         "date", "term", share.alias("share"), earlier.alias("earlier_share"), (share - earlier).alias("rise"))
     return _first(rated, "date", [F.desc("rise"), "term"], k)

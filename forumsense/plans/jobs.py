@@ -367,11 +367,18 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_rates(scored_corpus(spark, data_dir), [C.epoch_to_date("created_utc").alias("date")])
 
 
-def sentiment_by_reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many current comments lie at each depth of a discussion, and their sentiment."""
+def current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every comment, stored once for the jobs that need it."""
     i = _inputs(data_dir)
     current, _ = load_or_compute(spark, stable_dir(spark, "current-comments", _key(data_dir)),
                                  lambda: R.latest_versions(i.comments(spark)), fingerprint(source=i.key(spark)))
+    return current
+
+
+def sentiment_by_reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current comments lie at each depth of a discussion, and their sentiment."""
+    i = _inputs(data_dir)
+    current = current_comments(spark, data_dir)
     scored = scoring.score_joined(scoring.joined_for_scoring(current, i.submissions(spark)),
                                   trained_models(spark, data_dir)).select("comment_id", "pos", "neg")
     return scored.join(reply_depths(current), F.col("comment_id").eqNullSafe(F.col("id")), "left").groupBy(
