@@ -5,8 +5,7 @@ starts at another place, in the same text or another.
 
 1. Every window is represented by one short phrase in it, the one with the
    least hash, so equal windows have equal phrases at the same place. Phrases
-   are counted over the whole corpus, and a table of fixed size notes which
-   recur.
+   are counted over the whole corpus, and a table of bits notes which recur.
 2. Around each recurring phrase, its context (all windows it represents) is
    collected once per different wording, and contexts are dealt out by phrase.
    A phrase that is common in many wordings, such as the edge of a licence
@@ -32,13 +31,14 @@ from forumsense.llm.words import Words, range_hashes, text_blocks, words_of
 
 WINDOW = 35
 PHRASE = 8
-# Bits of the table of recurring phrases (32 MB). Phrases that share a bit with a recurring
-# one are looked at in vain; nothing is lost.
-TABLE_BITS = 1 << 28
+# Bits of the table of recurring phrases: at least 64 per phrase, within these bounds (2 and 32 MB).
+# Phrases that share a bit with a recurring one are looked at in vain; nothing is lost.
+LEAST_TABLE_BITS, MOST_TABLE_BITS = 1 << 24, 1 << 28
+BITS_PER_PHRASE = 64
 # Occurrences from which on a phrase with differing contexts is common. This only decides how
 # windows are dealt out, not which of them recur.
 COMMON = 1_000
-# Bits of the table of common phrases (2 MB); a divisor of TABLE_BITS.
+# Bits of the table of common phrases (2 MB); a divisor of the other table's.
 COMMON_BITS = 1 << 24
 # Contexts that one automaton is compiled from.
 AUTOMATON_CONTEXTS = 16_000
@@ -46,6 +46,17 @@ AUTOMATON_CONTEXTS = 16_000
 _SPANS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
 
 
+def _first_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of each ``width`` consecutive values is, the first one of equals."""
+    best, held = np.arange(len(values)), 1
+    while held < width:
+        step = min(held, width - held)
+        one, two = best[:-step], best[step:]
+        best = np.where(values[two] < values[one], two, one)
+        held += step
+    return best
+
+
 def phrases(w: Words, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(hash, first, last)``: each phrase that represents the windows ``first`` to ``last``.
 
@@ -60,8 +71,7 @@ def phrases(w: Words, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray,
     at, hashes = w.runs(phrase)
     by_place = np.full(len(w.hash) - phrase + 1, np.iinfo(np.uint64).max, np.uint64)
     by_place[at] = hashes
-    views = np.lib.stride_tricks.sliding_window_view(by_place, window - phrase + 1)
-    chosen = starts + views[starts].argmin(axis=1)
+    chosen = _first_least(by_place, window - phrase + 1)[starts]
     new = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
     return by_place[chosen[new]], starts[new], starts[np.append(new[1:], len(starts)) - 1]
 
@@ -85,13 +95,16 @@ def _recurring_phrases(texts: DataFrame, window: int, phrase: int,
                     [pa.array(found.view(np.int64)), pa.array(n), pa.array(np.minimum.reduceat(digest, at)),
                      pa.array(np.maximum.reduceat(digest, at))], ["h", "n", "low", "high"])
 
-    bit = F.expr(f"pmod(h, {TABLE_BITS}L) + 1")  # buckets are numbered, and start, at 1
-    rows = (texts.mapInArrow(count, "h long, n long, low int, high int").groupBy("h")
-            .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).where("n > 1")
-            .groupBy(F.expr(f"n >= {common} and low < high").alias("common"),
-                     F.bitmap_bucket_number(bit).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())
-    recurring, often = np.zeros((2, TABLE_BITS // 8), np.uint8)
+    found = stored(texts.mapInArrow(count, "h long, n long, low int, high int").groupBy("h").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).where("n > 1").select(
+        "h", F.expr(f"n >= {common} and low < high").alias("common")), "recurring-phrases")
+    size = LEAST_TABLE_BITS
+    while size < min(MOST_TABLE_BITS, BITS_PER_PHRASE * found.count()):
+        size *= 2
+    bit = F.expr(f"pmod(h, {size}L) + 1")  # buckets are numbered, and start, at 1
+    rows = found.groupBy("common", F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
+    recurring, often = np.zeros((2, size // 8), np.uint8)
     for is_common, bucket, bits in zip(*(rows[c].to_pylist() for c in ("common", "bucket", "bits"))):
         part = np.frombuffer(bits, np.uint8)
         at = (bucket - 1) * len(part)
@@ -269,9 +282,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
     passages = wordings.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(
         confirm, "context long, spans array<struct<a:long,b:long>>")
     places = _contexts(texts, table, window, phrase, wording=False).join(passages, "context")
-    per_text = places.groupBy("id_key", "text_key").agg(F.flatten(F.collect_list(F.transform(
+    per_text = stored(places.groupBy("id_key", "text_key").agg(F.flatten(F.collect_list(F.transform(
         "spans", lambda s: F.struct((s["a"] + F.col("at")).alias("a"), (s["b"] + F.col("at")).alias("b"))
-    ))).alias("_spans"))
+    ))).alias("_spans")), "repeated-places")
+    table.destroy()
 
     at = docs.columns.index("text")
     schema = docs.select("*", F.lit(0).cast("long").alias("n_words"),

@@ -31,7 +31,11 @@ TOKEN_TYPE = np.dtype("<u2")
 
 
 def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
-    """A permutation of ``range(size)`` chosen by ``key``, applied to each of ``index``."""
+    """A permutation of ``range(size)`` chosen by ``key``, applied to each of ``index``.
+
+    ``size`` is at most 2**64. If it is above 2**63, results are less by 2**63,
+    so that they fit signed numbers in the same order.
+    """
     half = np.uint64(max(1, ((size - 1).bit_length() + 1) // 2))
     low = np.uint64((1 << int(half)) - 1)
     keys = mix(np.arange(1, ROUNDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -43,8 +47,8 @@ def permute(index: np.ndarray, size: int, key: int) -> np.ndarray:
         for k in keys:
             left, right = right, left ^ (mix(right ^ k) & low)
         out[walking] = left << half | right
-        walking = walking[out[walking] >= np.uint64(size)]
-    return out.astype(np.int64)
+        walking = walking[out[walking] > np.uint64(size - 1)]
+    return (out ^ np.uint64(1 << 63 if size > 1 << 63 else 0)).view(np.int64)
 
 
 def shard_path(folder: str, shard: int) -> str:
@@ -59,7 +63,8 @@ def write_shards(docs: DataFrame, folder: str, key: int = 0, record_length: int
     n_tokens``, counted in tokens from the start of the shard. Every document
     ends with the tokenizer's end-of-text id, which also fills up the last
     record of a shard; a null text is that id alone. Rows with the same id
-    share a slot and lie side by side, and so do rows without one.
+    share a slot and lie side by side. Rows without an id are spread over all
+    slots by a hash of their text. Other columns are ignored.
 
     ``folder`` must be one that all executors reach. A task writes to a name of
     its own and renames the finished file, so a repeated task does no harm.
@@ -68,15 +73,17 @@ def write_shards(docs: DataFrame, folder: str, key: int = 0, record_length: int
     seen = rows.agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least"),
                     F.max("doc_id").alias("most")).first()
     least = seen["least"] or 0
-    size = (seen["most"] or 0) - least + 2  # index 0 is for rows without an id
+    size = max((seen["most"] or 0) - least + 1, seen["n"], 1)
     shards = max(1, -(-seen["n"] // shard_documents))
-    per_shard = -(-size // shards)
+    lowest = -(1 << 63) if size > 1 << 63 else 0
 
     @F.pandas_udf("long")
-    def slot(ids: pd.Series) -> pd.Series:
-        known = ids.notna().to_numpy()
-        index = np.where(known, ids.fillna(least).to_numpy().astype(np.int64) - least + 1, 0)
-        return pd.Series(permute(index, size, key))
+    def slot(known: pd.Series, value: pd.Series) -> pd.Series:
+        """``value`` is the id, or without one the hash of the text."""
+        value = value.to_numpy(np.int64)
+        from_least = value.view(np.uint64) - np.uint64(least % 2**64)
+        by_hash = value.view(np.uint64) % np.uint64(min(size, 2**64 - 1))
+        return pd.Series(permute(np.where(known, from_least, by_hash), size, key))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_path(tokenizer)
@@ -110,8 +117,10 @@ def write_shards(docs: DataFrame, folder: str, key: int = 0, record_length: int
         if out is not None:
             finish()
 
-    ordered = rows.withColumn("slot", slot("doc_id")).withColumn(
-        "shard", F.floor(F.col("slot") / F.lit(per_shard)).cast("int"))
+    place = slot(F.col("doc_id").isNotNull(), F.coalesce("doc_id", F.xxhash64("text")))
+    share = (F.col("slot").cast("double") - F.lit(float(lowest))) / F.lit(float(size))
+    ordered = rows.withColumn("slot", place).withColumn(
+        "shard", F.least(F.floor(share * shards), F.lit(shards - 1)).cast("int"))
     dealt = ordered.repartitionById(shards, F.col("shard")).sortWithinPartitions("slot", "text")
     return stored(dealt.mapInArrow(
         write, "doc_id long, slot long, shard int, first_token long, n_tokens long"), "training-order")

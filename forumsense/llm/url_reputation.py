@@ -43,6 +43,9 @@ RULES = (
 MOST_BAD = 0.5
 DEVIATIONS = 1.645
 LEVELS = ("suffix", "domain", "host")
+# Public suffixes of more than one label under which anyone can register a domain.
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp",
+            "co.kr", "com.cn", "com.hk", "com.sg", "com.tw", "co.in", "co.za", "com.ar", "com.br", "com.mx", "com.tr")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -64,10 +67,16 @@ def matching_rule(rules: tuple[UrlRule, ...] = RULES) -> Column:
     return F.coalesce(*fitting)
 
 
-def _levels(df: DataFrame) -> DataFrame:
-    """Add ``suffix`` and ``domain`` (the last one and two labels) of ``host``."""
-    return df.withColumns({"suffix": F.substring_index("host", ".", -1),
-                           "domain": F.substring_index("host", ".", -2)})
+def _levels(df: DataFrame, suffixes: tuple[str, ...]) -> DataFrame:
+    """Add the ``suffix`` of ``host``, the longest listed one or its last label, and the ``domain`` below it."""
+    labels = F.lit(1)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        listed = [s for s in suffixes if s.count(".") + 1 == n]
+        labels = F.when(F.substring_index("host", ".", -n).isin(listed), n).otherwise(labels)
+    last = F.split("host", r"\.")
+    def of(n: Column) -> Column:
+        return F.array_join(F.slice(last, F.greatest(F.size(last) - n + 1, F.lit(1)), n), ".")
+    return df.withColumns({"suffix": of(labels), "domain": of(labels + 1)})
 
 
 def _prior_weight(groups: DataFrame) -> float:
@@ -86,7 +95,8 @@ def _prior_weight(groups: DataFrame) -> float:
     return min(1000.0, max(1.0, sums["full"] / sums["excess"] - 1))
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
+def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS,
+                    suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """The posterior of the rate of bad pages for every host in ``outcomes``.
 
     ``outcomes`` has one row per page with ``host`` and ``bad`` (0, 1 or null
@@ -94,7 +104,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> Data
     without labelled pages has the posterior of its domain.
     """
     hosts = stored(_levels(outcomes.groupBy("host").agg(
-        F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))), "host-outcomes")
+        F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), suffixes), "host-outcomes")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     rate = F.lit(((total["bad"] or 0) + 1) / ((total["n"] or 0) + 2))
     posterior = None
@@ -115,13 +125,16 @@ def host_reputation(outcomes: DataFrame, deviations: float = DEVIATIONS) -> Data
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: tuple[UrlRule, ...] = RULES,
-                most_bad: float = MOST_BAD) -> DataFrame:
-    """Add ``host, path, rule, verdict`` and the host's posterior to every page.
+                most_bad: float = MOST_BAD, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
+    """Add ``host, path, rule, verdict`` and the host's posterior, ``bad_rate, bad_bound``, to every page.
 
     ``outcomes`` is as in ``host_reputation``. Where a rule fits, the longest
-    decides. A page whose host has no row in ``outcomes`` is allowed.
+    decides. A page whose host has no row in ``outcomes`` is allowed. Repeated
+    rows are judged once each. Columns of ``pages`` named like those added are
+    replaced, all others stay.
     """
-    known = host_reputation(outcomes).select(
+    pages = pages.drop("host", "path", "rule", "verdict", "bad_rate", "bad_bound")
+    known = host_reputation(outcomes, suffixes=suffixes).select(
         F.col("host").alias("_host"), F.col("mean").alias("bad_rate"), F.col("bound").alias("bad_bound"))
     judged = with_url_parts(pages).withColumn("_rule", matching_rule(rules))
     judged = judged.join(known, F.col("host") == F.col("_host"), "left")

@@ -4,18 +4,22 @@ A word is a run of characters other than space and the control characters
 tab to carriage return. All those are single bytes in UTF-8, so the texts are
 split on their bytes. Hashes are polynomials over the bytes (or over the word
 hashes, for runs of words) taken from running sums, so one pass gives the hash
-of every word and of every run of ``n`` consecutive words.
+of every word and of every run of ``n`` consecutive words. Such hashes of long
+strings can be made to collide, so long words get one of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 
 WHITE = b"\t\n\x0b\x0c\r "
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
+# Bytes from which on a word is hashed by itself.
+LONG_WORD = 64
 
 _rng = np.random.default_rng(20240229)
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -99,7 +103,11 @@ def words_of(texts: list[str | None], lower: bool = False) -> Words:
     first = np.concatenate([[0], np.searchsorted(start, ends_of_texts)]).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     values = (_LOWER_VALUES if lower else _BYTE_VALUES)[raw]
-    return Words(data, start, end, text, first, range_hashes(values, start, end))
+    hashes = range_hashes(values, start, end)
+    for i in np.flatnonzero(end - start >= LONG_WORD).tolist():
+        word = data[start[i]:end[i]]
+        hashes[i] = int.from_bytes(blake2b(word.lower() if lower else word, digest_size=8).digest(), "little")
+    return Words(data, start, end, text, first, hashes)
 
 
 def text_blocks(texts: list[str | None], size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:

@@ -116,3 +116,18 @@ def test_training_order_round_trip(spark, tokenizer):
         assert ids[skip + r["n_tokens"] - 1] == 50256
     order = sorted(rows, key=lambda r: (r["shard"], r["first_token"]))
     assert [r["slot"] for r in order] == sorted(r["slot"] for r in rows)
+
+
+def test_ids_that_lie_far_apart_and_rows_without_an_id(spark, tokenizer):
+    assert sorted(training_order.permute(np.arange(5, dtype=np.uint64), 2**64, 3)) != list(range(5))
+    ids = [-9 * 10**18, 9 * 10**18, 2**63 - 1, -(2**63), 0] + [None] * 200
+    docs = spark.createDataFrame([(d, f"text {i}", "x") for i, d in enumerate(ids)], "doc_id long, text string, slot string")
+    for rows in (docs, docs.where("doc_id is null"), docs.where("doc_id = 0 or doc_id is null")):
+        folder = fresh_dir(spark, "test-far-shards")
+        placed = training_order.write_shards(rows, folder, record_length=32, shard_documents=20, tokenizer=tokenizer).collect()
+        assert len(placed) == rows.count()
+        shards = Counter(r["shard"] for r in placed)
+        assert len(shards) > 5 and max(shards.values()) < 60
+        order = sorted(placed, key=lambda r: (r["shard"], r["first_token"]))
+        assert [r["slot"] for r in order] == sorted(r["slot"] for r in placed)
+    assert training_order.write_shards(docs.limit(0), fresh_dir(spark, "test-no-shards"), tokenizer=tokenizer).count() == 0

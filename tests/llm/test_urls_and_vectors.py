@@ -34,6 +34,27 @@ def test_few_outcomes_are_shrunk_and_bad_hosts_blocked(spark):
     assert url_reputation.judge_pages(pages, table.limit(0)).count() == 4
 
 
+def test_sites_under_a_suffix_of_two_labels_are_apart(spark):
+    outcomes = [("a.bad.co.uk", 1)] * 50 + [("b.good.co.uk", 0)] * 50 + [("x.bad.co.uk", None), ("y.good.co.uk", None)]
+    table = spark.createDataFrame(outcomes, "host string, bad int")
+    known = {r["host"]: r["mean"] for r in url_reputation.host_reputation(table).collect()}
+    assert known["x.bad.co.uk"] > 0.7 and known["y.good.co.uk"] < 0.3
+    by_last_label = {r["host"]: r["mean"] for r in url_reputation.host_reputation(table, suffixes=()).collect()}
+    assert by_last_label["x.bad.co.uk"] == by_last_label["y.good.co.uk"]
+    levels = url_reputation._levels(spark.createDataFrame(
+        [("a.b.co.uk",), ("co.uk",), ("uk",), ("",), ("a.b.com",)], "host string"), url_reputation.SUFFIXES).collect()
+    assert [tuple(r) for r in levels] == [("a.b.co.uk", "co.uk", "b.co.uk"), ("co.uk", "co.uk", "co.uk"), ("uk", "uk", "uk"),
+                                          ("", "", ""), ("a.b.com", "com", "b.com")]
+
+
+def test_columns_named_like_those_added_are_replaced(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x", "h", 0.5, "r")] * 2,
+                                  "page_id long, url string, host string, bad_rate double, kept string")
+    judged = url_reputation.judge_pages(pages, spark.createDataFrame([("a.org", 0)], "host string, bad int")).collect()
+    assert [(r["page_id"], r["host"], r["kept"], r["rule"], r["verdict"]) for r in judged] == [
+        (1, "a.org", "r", "org/", "allow")] * 2
+
+
 def test_nearest_neighbours_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BLOCK_ROWS", 100)
     rng = np.random.default_rng(1)
