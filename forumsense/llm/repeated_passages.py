@@ -35,13 +35,13 @@ PHRASE = 8
 # Phrases that share a bit with a recurring one are looked at in vain; nothing is lost.
 LEAST_TABLE_BITS, MOST_TABLE_BITS = 1 << 24, 1 << 28
 BITS_PER_PHRASE = 64
-# Occurrences from which on a phrase with differing contexts is common. This only decides how
-# windows are dealt out, not which of them recur.
-COMMON = 1_000
 # Bits of the table of common phrases (2 MB); a divisor of the other table's.
 COMMON_BITS = 1 << 24
 # Contexts that one automaton is compiled from.
 AUTOMATON_CONTEXTS = 16_000
+# Occurrences from which on a phrase with differing contexts is common: more than one automaton
+# takes. This only decides how windows are dealt out, not which of them recur.
+COMMON = AUTOMATON_CONTEXTS
 
 _SPANS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from forumsense.llm.tokens import token_ids
 from forumsense.session import fresh_dir
 
 
@@ -56,3 +57,30 @@ def test_columns_named_like_those_of_an_operator_keep_their_values(spark):
         assert kept.columns == docs.columns
         found = [tuple(r) for r in kept.collect()]
         assert found and set(found) <= set(rows)
+
+
+def test_secrets_are_replaced_and_lengths_brought_up_to_date(spark):
+    # Made-up credentials for the test.
+    docs = spark.createDataFrame([(1, "my password: hunter2hunter ok", 99), (2, None, 7), (3, "", 5), (2, "plain", 5)],
+                                 "doc_id long, text string, n_chars long")
+    got = sorted(map(tuple, corpus_pipeline.redact_secrets(spark, docs, "").collect()), key=str)
+    assert got == [(1, "my [assign] ok", 14), (2, "plain", 5), (2, None, None), (3, "", 0)]
+
+
+def test_all_stages_together(spark, tokenizer):
+    # Made-up documents: good ones are sentences, bad ones symbols; some are copies, share a passage or hold a credential.
+    passage = _text(1000, 50)
+    good = {i: f"The committee met on day {i} and talked about plans. {_text(i)}" for i in range(1, 200, 2)}
+    good[3] += " " + passage
+    good[5] += " " + passage
+    good[7] += " token=abcdefgh1234"
+    rows = [(i, good.get(i, "$$ ## % " * 9), None) for i in range(200)] + [(501, good[9], 1), (503, good[9] + " end", 1)]
+    folder = _with_labels(spark, [(i, i % 2) for i in range(200)])
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert {r["doc_id"] for r in packed} == set(good)
+    ids = {r["doc_id"]: r["doc_tokens"] for r in packed}
+    without = good | {3: good[3].removesuffix(" " + passage), 5: good[5].removesuffix(" " + passage),
+                      7: good[7].replace("token=abcdefgh1234", "[assign]")}
+    for i, text in without.items():
+        assert abs(ids[i] - 1 - len(token_ids(text, tokenizer))) <= 1  # a space may stay behind
