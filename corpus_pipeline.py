@@ -61,18 +61,25 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of all documents."""
+    """Cut passages that occur more than once out of all documents.
+
+    Null, empty and short texts stay as they are. Repeated rows count as
+    different documents, so all their passages go; the stage before keeps one.
+    """
     plain = _plainly_named(docs)
     return _with_length(repeated_passages.remove_repeats(plain).select(*plain.columns).toDF(*docs.columns))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace passwords, keys and tokens in the texts by their kind."""
+    """Replace passwords, keys and tokens in the texts by their kind; null and empty texts stay as they are."""
     return _with_length(secrets.redact_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of all documents in sequences of equal length."""
+    """Place the token ids of all documents in sequences of equal length.
+
+    A null or empty text is packed as its end id alone, repeated rows once each.
+    """
     return packing.pack(docs)
 
 
