@@ -13,7 +13,9 @@ starts at another place, in the same text or another.
 3. Each task confirms which windows of its contexts recur, compiles the
    recurring passages into Aho-Corasick automata of bounded size, and runs the
    contexts of all texts through them to locate every occurrence.
-4. The places found are joined back to the texts and cut out.
+4. The places found are joined back to the texts and cut out. Neighbouring
+   windows of a common phrase are joined as one run, since texts that quote the
+   same passage have the same run.
 """
 
 from __future__ import annotations
@@ -23,23 +25,18 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumsense.llm.bit_table import bit_table, is_set
 from forumsense.llm.storage import stored
 from forumsense.llm.words import Words, range_hashes, text_blocks, words_of
 
 WINDOW = 35
 PHRASE = 8
-# Bits of the table of recurring phrases: at least 64 per phrase, within these bounds (2 and 32 MB).
-# Phrases that share a bit with a recurring one are looked at in vain; nothing is lost.
-LEAST_TABLE_BITS, MOST_TABLE_BITS = 1 << 24, 1 << 28
-BITS_PER_PHRASE = 64
 # Occurrences from which on a phrase with differing contexts is common. This only decides how
 # windows are dealt out, not which of them recur.
 COMMON = 1_000
-# Bits of the table of common phrases (2 MB); a divisor of the other table's.
-COMMON_BITS = 1 << 24
 # Contexts that one automaton is compiled from.
 AUTOMATON_CONTEXTS = 16_000
 
@@ -98,25 +95,7 @@ def _recurring_phrases(texts: DataFrame, window: int, phrase: int,
     found = stored(texts.mapInArrow(count, "h long, n long, low int, high int").groupBy("h").agg(
         F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).where("n > 1").select(
         "h", F.expr(f"n >= {common} and low < high").alias("common")), "recurring-phrases")
-    size = LEAST_TABLE_BITS
-    while size < min(MOST_TABLE_BITS, BITS_PER_PHRASE * found.count()):
-        size *= 2
-    bit = F.expr(f"pmod(h, {size}L) + 1")  # buckets are numbered, and start, at 1
-    rows = found.groupBy("common", F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
-    recurring, often = np.zeros((2, size // 8), np.uint8)
-    for is_common, bucket, bits in zip(*(rows[c].to_pylist() for c in ("common", "bucket", "bits"))):
-        part = np.frombuffer(bits, np.uint8)
-        at = (bucket - 1) * len(part)
-        recurring[at:at + len(part)] |= part
-        if is_common:
-            often[at:at + len(part)] |= part
-    return recurring, np.bitwise_or.reduce(often.reshape(-1, COMMON_BITS // 8))
-
-
-def _is_set(table: np.ndarray, h: np.ndarray) -> np.ndarray:
-    bit = h % np.uint64(8 * len(table))
-    return (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return bit_table(found.select("h")), bit_table(found.where("common").select("h"))
 
 
 def _one_by_one(split: np.ndarray, first: np.ndarray, last: np.ndarray
@@ -172,11 +151,18 @@ def locate(contexts: list[np.ndarray], copies: np.ndarray, window: int) -> list[
     return found
 
 
-def _contexts(texts: DataFrame, recurring, window: int, phrase: int, wording: bool) -> DataFrame:
-    """Contexts of recurring phrases: where they are, or with ``wording`` what they say.
+def _runs(split: np.ndarray, row: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where runs begin: neighbouring windows that were cut from the same range make one run."""
+    goes_on = split[1:] & (row[1:] == row[:-1]) & (first[1:] == first[:-1] + 1)
+    return np.flatnonzero(np.append(True, ~goes_on)) if len(row) else row
+
+
+def _contexts(texts: DataFrame, recurring, window: int, phrase: int, known=None) -> DataFrame:
+    """Contexts of recurring phrases and what they say, or with ``known`` where they are.
 
     Every window of a common phrase is a context of its own, named by its hash
-    in place of the phrase's.
+    in place of the phrase's. ``known`` is a table of the contexts to look for;
+    neighbouring ones of a common phrase make one row, a run, with its contexts.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,14 +172,14 @@ def _contexts(texts: DataFrame, recurring, window: int, phrase: int, wording: bo
             for a, b in text_blocks(column):
                 w = words_of(column[a:b])
                 h, first, last = phrases(w, window, phrase)
-                keep = _is_set(table, h)
+                keep = is_set(table, h)
                 h, first, last = h[keep], first[keep], last[keep]
-                split = _is_set(common, h)
+                split = is_set(common, h)
                 row, first, last = _one_by_one(split, first, last)
-                last = last + window
+                last, split = last + window, split[row]
                 context = range_hashes(w.hash, first, last)
-                h = np.where(split[row], context, h[row])
-                if wording:
+                if known is None:
+                    h = np.where(split, context, h[row])
                     _, at, n = np.unique(context, return_index=True, return_counts=True)
                     digests = (w.hash >> np.uint64(32)).astype("<u4")
                     yield pa.RecordBatch.from_arrays(
@@ -201,14 +187,27 @@ def _contexts(texts: DataFrame, recurring, window: int, phrase: int, wording: bo
                          pa.array([digests[i:j].tobytes() for i, j in zip(first[at], last[at])],
                                   pa.binary())], ["phrase", "context", "n", "words"])
                 else:
+                    keep = is_set(known.value, context)
+                    split, row, first, last, context = (x[keep] for x in (split, row, first, last, context))
+                    begin = _runs(split, row, first)
+                    edges = np.append(begin, len(row))
+                    first, last = first[begin], last[edges[1:] - 1]
                     t = pa.array(w.text[first] + a)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(t), batch.column(1).take(t),
-                         pa.array(context.view(np.int64)), pa.array(first - w.first[w.text[first]])],
-                        ["id_key", "text_key", "context", "at"])
+                         pa.array(range_hashes(w.hash, first, last).view(np.int64)),
+                         pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(context.view(np.int64))),
+                         pa.array(first - w.first[w.text[first]])],
+                        ["id_key", "text_key", "run", "contexts", "at"])
+
+    return texts.mapInArrow(collect, "phrase long, context long, n long, words binary" if known is None
+                            else "id_key long, text_key long, run long, contexts array<long>, at long")
+
 
-    return texts.mapInArrow(collect, "phrase long, context long, n long, words binary" if wording
-                            else "id_key long, text_key long, context long, at long")
+def _moved(by: str) -> Column:
+    """All ``spans`` of a group in one list, each moved by column ``by``."""
+    return F.flatten(F.collect_list(F.transform("spans", lambda s: F.struct(
+        (s["a"] + F.col(by)).alias("a"), (s["b"] + F.col(by)).alias("b")))))
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, int, int]:
@@ -248,7 +247,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
     texts = docs.where("text is not null").select(*keys, "text")
     table = spark.sparkContext.broadcast(_recurring_phrases(texts.select("text"), window, phrase, common))
 
-    wordings = _contexts(texts, table, window, phrase, wording=True).groupBy("phrase", "context").agg(
+    wordings = _contexts(texts, table, window, phrase).groupBy("phrase", "context").agg(
         F.sum("n").alias("n"), F.first("words").alias("words"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,13 +278,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
         if rows:
             yield located(pa.Table.from_batches(held))
 
-    passages = wordings.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(
-        confirm, "context long, spans array<struct<a:long,b:long>>")
-    places = _contexts(texts, table, window, phrase, wording=False).join(passages, "context")
-    per_text = stored(places.groupBy("id_key", "text_key").agg(F.flatten(F.collect_list(F.transform(
-        "spans", lambda s: F.struct((s["a"] + F.col("at")).alias("a"), (s["b"] + F.col("at")).alias("b"))
-    ))).alias("_spans")), "repeated-places")
+    passages = stored(wordings.repartition("phrase").sortWithinPartitions("phrase").mapInArrow(
+        confirm, "context long, spans array<struct<a:long,b:long>>"), "repeated-passages")
+    known = spark.sparkContext.broadcast(bit_table(passages.select(F.col("context").alias("h"))))
+    places = stored(_contexts(texts, table, window, phrase, known), "places")
     table.destroy()
+    known.destroy()
+    runs = places.groupBy("run").agg(F.first("contexts").alias("contexts")).select(
+        "run", F.posexplode("contexts").alias("nth", "context")).join(passages, "context").groupBy("run").agg(
+        _moved("nth").alias("spans"))
+    per_text = places.select("id_key", "text_key", "run", "at").join(runs, "run").groupBy(
+        "id_key", "text_key").agg(_moved("at").alias("_spans"))
 
     at = docs.columns.index("text")
     schema = docs.select("*", F.lit(0).cast("long").alias("n_words"),

@@ -1,19 +1,19 @@
 """Group texts whose sets of word sequences are nearly equal.
 
 Every text becomes the set of its sequences of ``words`` words (shingles). The
-shingles are put in many global orders at once, each by a hash of its own. Two
-sets of Jaccard similarity ``s`` have the same first shingle in an order with
-probability ``s``. A filter asks for the same first shingle in several orders
-together, which sets that share just a passage rarely pass; enough filters are
-used that a pair at the threshold passes at least one but for a chance of
-``MISSED``. Texts joined by a filter, directly or through others, form a
-cluster, and inside clusters all pairs are compared exactly. Equal sets are
-collapsed before all this, so copies cost nothing.
+shingles are put in several global orders, in all of which rare ones come
+first. Two sets that are similar enough share a shingle among the first few of
+each set, its prefix, under every order, so a pair that fails under one order
+needs no comparison and no similar pair is missed.
+
+Shingles that no other text has are never shared and leave the prefixes. What
+is left under the first order joins texts to clusters; inside clusters, pairs
+must pass the lengths' bound and the other orders too before their whole sets
+are compared. Equal sets are collapsed before all this, so copies cost nothing.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,24 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumsense.llm.bit_table import bit_table, is_set
 from forumsense.llm.components import components
 from forumsense.llm.storage import stored
 from forumsense.llm.words import mix, text_blocks, words_of
 
 WORDS = 5
 PERCENT = 80
-ORDERS_PER_FILTER = 3
-MISSED = 1e-11
+ORDERS = 3
+# A shingle is less rare by one level for each of these numbers of texts that it reaches.
+LEVELS = (2, 8, 64, 1024)
 # Shingles that a task compares at once; a cluster with more is dealt out in blocks.
 BLOCK_SHINGLES = 250_000
 
 
-def filters_needed(percent: int, orders: int = ORDERS_PER_FILTER, missed: float = MISSED) -> int:
-    """How many filters miss a pair at the threshold with probability ``missed`` at most."""
-    passes = (percent / 100) ** orders
-    return 1 if passes >= 1 else math.ceil(math.log(missed) / math.log(1 - passes))
-
-
 def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
     """``(first, hashes)``: text ``t`` has the distinct ``hashes[first[t]:first[t + 1]]``, sorted.
 
@@ -61,11 +57,45 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     return np.searchsorted(text, np.arange(len(texts) + 1)), hashes
 
 
-def _sketches(docs: DataFrame, words: int, filters: int, orders: int) -> DataFrame:
-    """``doc_id, n_shingles, f1, f2, keys``: a fingerprint of the set, and its filter keys."""
-    rng = np.random.default_rng(11)
-    factors = rng.integers(1, 2**63, filters * orders, dtype=np.uint64) | np.uint64(1)
-    salts = rng.integers(1, 2**63, filters * orders, dtype=np.uint64)
+def _rarity(docs: DataFrame, words: int) -> list[np.ndarray]:
+    """For each of ``LEVELS``, a table of the shingles that so many texts have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for a, b in text_blocks(texts):
+                found, n = np.unique(shingle_sets(texts[a:b], words)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["h", "n"])
+
+    counts = stored(docs.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= LEVELS[0]), "recurring-shingles")
+    return [bit_table(counts.where(F.col("n") >= level).select("h")) for level in LEVELS]
+
+
+def prefixes(first: np.ndarray, hashes: np.ndarray, level: np.ndarray, percent: int,
+             order: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(first, places)``: the prefix of set ``t`` is ``hashes[places[first[t]:first[t + 1]]]``.
+
+    A set of ``n`` shares at least ``percent`` of its shingles with any set
+    that is similar enough, so one of them is among its first ``n`` less that
+    many plus one.
+    """
+    sizes = np.diff(first)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    rank = mix(hashes + np.uint64(order)) >> np.uint64(3) | level.astype(np.uint64) << np.uint64(61)
+    by_rank = np.lexsort((rank, owner))
+    length = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+    return (np.concatenate([[0], np.cumsum(length)]),
+            by_rank[np.arange(len(hashes)) - first[owner] < length[owner]])
+
+
+def _levels(tables: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    return np.sum([is_set(t, hashes) for t in tables], axis=0)
+
+
+def _sketches(docs: DataFrame, words: int, percent: int, rarity) -> DataFrame:
+    """``doc_id, n_shingles, f1, f2, keys``: a fingerprint of the set, and its prefix without unique shingles."""
+    salts = np.random.default_rng(11).integers(1, 2**63, 2, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,21 +105,18 @@ def _sketches(docs: DataFrame, words: int, filters: int, orders: int) -> DataFra
                 n = np.diff(first)
                 some = np.flatnonzero(n)
                 prints = np.zeros((2, b - a), np.uint64)
-                keys = np.zeros((b - a, filters), np.uint64)
                 if len(some):
-                    starts = first[:-1][some]
                     for p, salt in zip(prints, salts):
-                        p[some] = np.add.reduceat(mix(h ^ salt), starts)
-                    for f in range(filters):
-                        key = np.full(len(some), f, np.uint64)
-                        for o in range(f * orders, (f + 1) * orders):
-                            key = mix(key ^ np.minimum.reduceat((h ^ salts[o]) * factors[o], starts))
-                        keys[some, f] = key
-                flat = pa.array(keys.ravel().view(np.int64))
+                        p[some] = np.add.reduceat(mix(h ^ salt), first[:-1][some])
+                level = _levels(rarity.value, h)
+                start, places = prefixes(first, h, level, percent, 0)
+                shared = level[places] > 0
+                start = np.concatenate([[0], np.cumsum(shared)])[start]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(n.astype(np.int64)),
                      pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
-                     pa.ListArray.from_arrays(np.arange(b - a + 1, dtype=np.int32) * filters, flat)],
+                     pa.ListArray.from_arrays(start.astype(np.int32),
+                                              pa.array(h[places[shared]].view(np.int64)))],
                     ["doc_id", "n_shingles", "f1", "f2", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -97,7 +124,7 @@ def _sketches(docs: DataFrame, words: int, filters: int, orders: int) -> DataFra
 
 
 def _clusters(sketches: DataFrame) -> DataFrame:
-    """``node, component`` of the texts that some filter puts together."""
+    """``node, component`` of the texts that share a shingle of their prefixes, directly or through others."""
     buckets = sketches.select("doc_id", F.explode("keys").alias("key"))
     centres = buckets.groupBy("key").agg(F.min("doc_id").alias("v"), F.count(F.lit(1)).alias("n"))
     edges = buckets.join(centres.where("n > 1"), "key").select(F.col("doc_id").alias("u"), "v")
@@ -105,27 +132,30 @@ def _clusters(sketches: DataFrame) -> DataFrame:
 
 
 def _links(ids: np.ndarray, copies: np.ndarray, block: np.ndarray, texts: list[str | None],
-           words: int, percent: int, within: bool) -> tuple[np.ndarray, np.ndarray]:
+           words: int, percent: int, within: bool, rarity: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """``(root, links)`` of each text: its least connected id here, and how many texts it links to.
 
-    Compares all pairs, or without ``within`` those from different blocks.
+    Looks at all pairs, or without ``within`` at those from different blocks.
     """
     first, hashes = shingle_sets(texts, words)
     sizes = np.diff(first)
     known, numbers = np.unique(hashes, return_inverse=True)
+    level = _levels(rarity, hashes)
+    orders = [(start, numbers[places]) for start, places in
+              (prefixes(first, hashes, level, percent, order) for order in range(ORDERS))]
     root = np.arange(len(ids))
     links = np.zeros(len(ids), dtype=np.int64)
     marked = np.zeros(len(known), dtype=bool)
     for i in range(len(ids) - 1):
-        own = numbers[first[i]:first[i + 1]]
-        marked[own] = True
-        rest = first[i + 1:-1]
-        shared = np.add.reduceat(marked[numbers[first[i + 1]:]].astype(np.int64), rest - first[i + 1])
-        marked[own] = False
-        linked = 100 * shared >= percent * (sizes[i] + sizes[i + 1:] - shared)
+        later = sizes[i + 1:]
+        passed = 100 * np.minimum(later, sizes[i]) >= percent * np.maximum(later, sizes[i])
         if not within:
-            linked &= block[i + 1:] != block[i]
-        j = np.flatnonzero(linked) + i + 1
+            passed &= block[i + 1:] != block[i]
+        j = np.flatnonzero(passed) + i + 1
+        for start, prefix in orders:
+            j = j[_shared(marked, prefix, start, i, j) > 0]
+        shared = _shared(marked, numbers, first, i, j)
+        j = j[100 * shared >= percent * (sizes[i] + sizes[j] - shared)]
         if len(j):
             links[i] += copies[j].sum()
             links[j] += copies[i]
@@ -134,6 +164,22 @@ def _links(ids: np.ndarray, copies: np.ndarray, block: np.ndarray, texts: list[s
     return ids[root], links
 
 
+def _shared(marked: np.ndarray, numbers: np.ndarray, first: np.ndarray, i: int, j: np.ndarray) -> np.ndarray:
+    """How many numbers each of the sets ``j``, none of them empty, shares with set ``i``.
+
+    ``marked`` has a place for every number; all are false before and after.
+    """
+    if not len(j):
+        return np.zeros(0, np.int64)
+    own = numbers[first[i]:first[i + 1]]
+    marked[own] = True
+    sizes = first[j + 1] - first[j]
+    starts = np.cumsum(sizes) - sizes
+    found = marked[numbers[np.repeat(first[j] - starts, sizes) + np.arange(sizes.sum())]]
+    marked[own] = False
+    return np.add.reduceat(found, starts, dtype=np.int64)
+
+
 def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Connect texts whose shingle sets have ``100 * shared >= percent * all``.
 
@@ -143,8 +189,8 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     links to directly). A null text or one without words has no shingles and
     links with nothing.
     """
-    filters = filters_needed(percent)
-    sketches = stored(_sketches(docs, words, filters, ORDERS_PER_FILTER), "sketches")
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, words))
+    sketches = stored(_sketches(docs, words, percent, rarity), "sketches")
     sets = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("f1", "f2").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
         F.first("n_shingles").alias("size")), "shingle-sets")
@@ -165,11 +211,12 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
         table = table.sort_by("node")
         ids, copies, block = (table[c].to_numpy() for c in ("node", "copies", "block"))
         within = key[1].as_py() == key[2].as_py()
-        root, links = _links(ids, copies, block, table["text"].to_pylist(), words, percent, within)
+        root, links = _links(ids, copies, block, table["text"].to_pylist(), words, percent, within, rarity.value)
         return pa.table({"node": ids, "root": root, "links": links})
 
     linked = stored(members.groupBy("component", "one", "two").applyInArrow(
         link, "node long, root long, links long"), "links")
+    rarity.destroy()
     found = components(linked.select(F.col("node").alias("u"), F.col("root").alias("v")))
     per_set = (sets.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
                .join(linked.groupBy(F.col("node").alias("first_id")).agg(F.sum("links").alias("links")),
