@@ -6,19 +6,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A table has at least 64 bits per hash, within these bounds (2 and 32 MB).
+# Bounds of a table's size (2 and 32 MB).
 LEAST_BITS, MOST_BITS = 1 << 24, 1 << 28
-BITS_PER_HASH = 64
 
 
-def bit_table(hashes: DataFrame) -> np.ndarray:
+def bit_table(hashes: DataFrame, bits_per_hash: int = 64) -> np.ndarray:
     """A table with the bits of all ``hashes`` set (rows with one long, ``h``, read twice).
 
-    The set's own size decides that of the table. Above its upper bound more
+    It has at least ``bits_per_hash`` bits for each. Above its upper bound more
     and more hashes outside the set share a bit with one inside; those inside
     are always found.
     """
-    size, wanted = LEAST_BITS, min(MOST_BITS, BITS_PER_HASH * hashes.count())
+    size, wanted = LEAST_BITS, min(MOST_BITS, bits_per_hash * hashes.count())
     while size < wanted:
         size *= 2
     bit = F.expr(f"pmod(h, {size}L) + 1")  # buckets are numbered, and start, at 1

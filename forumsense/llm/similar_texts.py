@@ -31,6 +31,9 @@ PERCENT = 80
 ORDERS = 3
 # A shingle is less rare by one level for each of these numbers of texts that it reaches.
 LEVELS = (2, 8, 64, 1024)
+# One shingle in so many is counted. The others come last in every order, where prefixes of sets
+# that must be much alike hardly reach, so the result is the same for a third of the counting.
+COUNTED = 3
 # Shingles that a task compares at once; a cluster with more is dealt out in blocks.
 BLOCK_SHINGLES = 250_000
 
@@ -57,19 +60,24 @@ def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.nd
     return np.searchsorted(text, np.arange(len(texts) + 1)), hashes
 
 
+def _counted(hashes: np.ndarray) -> np.ndarray:
+    return hashes % np.uint64(COUNTED) == 0
+
+
 def _rarity(docs: DataFrame, words: int) -> list[np.ndarray]:
-    """For each of ``LEVELS``, a table of the shingles that so many texts have."""
+    """For each of ``LEVELS``, a table of the counted shingles that so many texts have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for a, b in text_blocks(texts):
-                found, n = np.unique(shingle_sets(texts[a:b], words)[1], return_counts=True)
+                h = shingle_sets(texts[a:b], words)[1]
+                found, n = np.unique(h[_counted(h)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["h", "n"])
 
     counts = stored(docs.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(
         F.sum("n").alias("n")).where(F.col("n") >= LEVELS[0]), "recurring-shingles")
-    return [bit_table(counts.where(F.col("n") >= level).select("h")) for level in LEVELS]
+    return [bit_table(counts.where(F.col("n") >= level).select("h"), bits_per_hash=16) for level in LEVELS]
 
 
 def prefixes(first: np.ndarray, hashes: np.ndarray, level: np.ndarray, percent: int,
@@ -90,7 +98,8 @@ def prefixes(first: np.ndarray, hashes: np.ndarray, level: np.ndarray, percent:
 
 
 def _levels(tables: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
-    return np.sum([is_set(t, hashes) for t in tables], axis=0)
+    """0 for shingles of one text only, more for common ones, most for those not counted."""
+    return np.where(_counted(hashes), np.sum([is_set(t, hashes) for t in tables], axis=0), len(LEVELS) + 1)
 
 
 def _sketches(docs: DataFrame, words: int, percent: int, rarity) -> DataFrame:
