@@ -284,9 +284,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
     places = stored(_contexts(texts, table, window, phrase, known), "places")
     table.destroy()
     known.destroy()
-    runs = places.groupBy("run").agg(F.first("contexts").alias("contexts")).select(
+    # Stored, so that Spark can split the join below where one run is in very many texts.
+    runs = stored(places.groupBy("run").agg(F.first("contexts").alias("contexts")).select(
         "run", F.posexplode("contexts").alias("nth", "context")).join(passages, "context").groupBy("run").agg(
-        _moved("nth").alias("spans"))
+        _moved("nth").alias("spans")), "repeated-runs")
     per_text = places.select("id_key", "text_key", "run", "at").join(runs, "run").groupBy(
         "id_key", "text_key").agg(_moved("at").alias("_spans"))
 
