@@ -1,7 +1,8 @@
 """Hand-traced cleaning and n-gram cases."""
 
-import pytest
+import re
 
+import pytest
 
 from forumsense.functions import text as T
 from forumsense.operators.corpus import add_ngram_columns
@@ -153,3 +154,8 @@ def test_cleaner_agrees_with_duckdb_on_random_text(spark):
     want = dict(con.sql(f"SELECT i, {clean_sql('body')} FROM t").fetchall())
     bad = [(rows[i][1], got[i], want[i]) for i in got if got[i] != want[i]]
     assert not bad, bad[:3]
+
+
+def test_special_characters_are_tested_without_ranges():
+    # Java tests a negated class with ranges range by range, at every character of a text.
+    assert not [p for p, _ in T.CLEANING_STEPS if re.search(r"\[\^[^\]]*\w-\w", p)]
