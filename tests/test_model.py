@@ -41,6 +41,21 @@ def test_term_statistics_and_presence(spark):
     assert sorted(v) == [0.0, 0.0, 1.0]
 
 
+def test_vocabulary_fit_sees_only_the_terms_it_keeps(spark, monkeypatch):
+    seen = []
+
+    class Watched(M.CountVectorizer):
+        def fit(self, rows):
+            seen.append({t for r in rows.collect() for t in r["ngrams"]})
+            return super().fit(rows)
+
+    monkeypatch.setattr(M, "CountVectorizer", Watched)
+    rows = spark.createDataFrame([(["a", "a", "b", f"once{i}"],) for i in range(40)], "ngrams array<string>")
+    assert M.fit_vocabulary(rows.repartition(8), size=2).vocabulary == ["a", "b"]
+    assert sorted(M.fit_vocabulary(rows, size=9, min_df=0.5).vocabulary) == ["a", "b"]
+    assert seen == [{"a", "b"}, {"a", "b"}]
+
+
 def _toy_corpus(spark, n=240, seed=7):
     # Made-up labelled comments for the test: positive words lean '1', negative ones '-1'.
     rnd = random.Random(seed)
