@@ -53,7 +53,7 @@ def _fit_into(spark: SparkSession, terms: DataFrame, folder: str) -> None:
     if not terms.isEmpty():
         vocabulary = M.fit_vocabulary(terms)
         vocabulary.save(f"{folder}/vocabulary")
-        train = M.training_rows(terms, vocabulary).where("half = 'train'").persist()
+        train = M.gather_few(M.training_rows(terms, vocabulary).where("half = 'train'")).persist()
         counts = {r["polarity"]: r["count"] for r in train.groupBy("polarity").count().collect()}
         for polarity in counts:
             M.fit_classifier(train.where(F.col("polarity") == polarity)).save(f"{folder}/{polarity}")

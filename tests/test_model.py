@@ -56,6 +56,13 @@ def test_vocabulary_fit_sees_only_the_terms_it_keeps(spark, monkeypatch):
     assert seen == [{"a", "b"}, {"a", "b"}]
 
 
+def test_few_rows_are_fitted_in_one_partition(spark, monkeypatch):
+    rows = spark.range(0, 30, 1, 6)
+    assert M.gather_few(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(M, "ONE_PARTITION_ROWS", 29)
+    assert M.gather_few(rows).rdd.getNumPartitions() == 6
+
+
 def _toy_corpus(spark, n=240, seed=7):
     # Made-up labelled comments for the test: positive words lean '1', negative ones '-1'.
     rnd = random.Random(seed)
