@@ -60,6 +60,8 @@ def test_few_rows_are_fitted_in_one_partition(spark, monkeypatch):
     rows = spark.range(0, 30, 1, 6)
     assert M.gather_few(rows).rdd.getNumPartitions() == 1
     monkeypatch.setattr(M, "ONE_PARTITION_ROWS", 29)
+    assert M.gather_few(rows).rdd.getNumPartitions() == 2
+    monkeypatch.setattr(M, "ONE_PARTITION_ROWS", 5)
     assert M.gather_few(rows).rdd.getNumPartitions() == 6
 
 
