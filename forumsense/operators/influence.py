@@ -62,15 +62,22 @@ def author_influence(comments: DataFrame, settled: float = SETTLED) -> DataFrame
     ``answers`` counts the answers received from others. Authors start with the
     value 1, and each step adds to it what others hand on. Dividing by the sum
     at the end spreads the influence of authors who answer nobody over all.
-    Only authors who are answered are carried from step to step.
+    Only authors who are answered are carried from step to step, by number, since
+    every step moves them and names take more room.
     """
     spark = comments.sparkSession
     folder = fresh_dir(spark, "author-influence")
     write_parquet(answers_between(comments), f"{folder}/answers")
     answers = spark.read.parquet(f"{folder}/answers")
+    write_parquet(comments.where(F.col("author").isNotNull() & (F.col("author") != GONE)).select("author").distinct()
+                  .withColumn("number", F.monotonically_increasing_id()), f"{folder}/authors")
+    authors = spark.read.parquet(f"{folder}/authors")
     given = answers.groupBy("author").agg(F.sum("answers").alias("given"))
+    shares = answers.join(given, "author").join(authors, "author").select(
+        F.col("number").alias("_from"), F.col("answered").alias("author"), (F.col("answers") / F.col("given")).alias("share"))
     # Kept where each author's answers lie together, so that steps only move values.
-    links = answers.join(given, "author").select("author", "answered", (F.col("answers") / F.col("given")).alias("share")).repartition(
+    links = shares.join(authors, "author").select(
+        F.col("_from").alias("author"), F.col("number").alias("answered"), "share").repartition(
         int(spark.conf.get("spark.sql.shuffle.partitions")), "author").persist()
     values, rounds, change = None, 0, None
     while change is None or change > settled:
@@ -84,9 +91,9 @@ def author_influence(comments: DataFrame, settled: float = SETTLED) -> DataFrame
         values = spark.read.parquet(f"{folder}/{rounds}")
         change = values.agg(F.max(F.abs(F.col("value") / F.col("before") - 1))).first()[0] or 0.0
     links.unpersist()
-    authors = comments.where(F.col("author").isNotNull() & (F.col("author") != GONE)).select("author").distinct()
     received = answers.groupBy(F.col("answered").alias("author")).agg(F.sum("answers").alias("answers"))
-    rated = authors.join(received, "author", "left").join(values, "author", "left").select(
+    rated = authors.join(received, "author", "left").join(
+        values.select(F.col("author").alias("number"), "value"), "number", "left").select(
         "author", F.coalesce("answers", F.lit(0)).cast("bigint").alias("answers"), F.coalesce("value", F.lit(1.0)).alias("value"))
     total = rated.agg(F.sum("value")).first()[0]
     return rated.select("author", "answers", (F.col("value") / F.lit(total)).alias("influence"))

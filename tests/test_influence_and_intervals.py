@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from forumsense.operators import influence
 from forumsense.operators.influence import author_influence
 from forumsense.operators.intervals import daily_share_intervals
 
@@ -43,6 +44,14 @@ def test_influence_solves_its_balance(spark):
     rows += [("x1", "t1_x2", "left"), ("x2", "t1_x1", "right"), ("x3", "t1_gone", "alone")]  # two who only answer each other
     got = author_influence(spark.createDataFrame(rows, COMMENTS).repartition(3)).collect()
     assert {r["author"]: (r["answers"], r["influence"]) for r in got} == _influence(rows)
+
+
+def test_influence_steps_move_numbers_instead_of_names(spark, monkeypatch):
+    moved, step = set(), influence._step
+    monkeypatch.setattr(influence, "_step", lambda links, values: moved.update(links.dtypes) or step(links, values))
+    rows = [("a", "t3_s", "ann"), ("b", "t1_a", "bob"), ("c", "t1_b", "ann")]
+    author_influence(spark.createDataFrame(rows, COMMENTS))
+    assert moved == {("author", "bigint"), ("answered", "bigint"), ("share", "double")}
     assert sum(r["influence"] for r in got) == pytest.approx(1)
 
 
