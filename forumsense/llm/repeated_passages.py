@@ -6,6 +6,8 @@ starts at another place, in the same text or another.
 1. Every window is represented by one short phrase in it, the one with the
    least hash, so equal windows have equal phrases at the same place. Phrases
    are counted over the whole corpus, and a table of bits notes which recur.
+   Where a text says the same few words again and again, neighbouring windows
+   have the same phrase at different places; these count as one range.
 2. Around each recurring phrase, its context (all windows it represents) is
    collected once per different wording, and contexts are dealt out by phrase.
    A phrase that is common in many wordings, such as the edge of a licence
@@ -54,23 +56,26 @@ def _first_least(values: np.ndarray, width: int) -> np.ndarray:
     return best
 
 
-def phrases(w: Words, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(hash, first, last)``: each phrase that represents the windows ``first`` to ``last``.
+def phrases(w: Words, window: int, phrase: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(hash, first, last, places)``: each phrase that represents the windows ``first`` to ``last``.
 
-    Windows are named by their first word.
+    Windows are named by their first word. ``places`` is at how many places the
+    phrase represents them.
     """
     none = np.zeros(0, np.int64)
     if len(w.hash) < window:
-        return none.astype(np.uint64), none, none
+        return none.astype(np.uint64), none, none, none
     starts = np.flatnonzero(w.text[:len(w.text) - window + 1] == w.text[window - 1:])
     if not len(starts):
-        return none.astype(np.uint64), none, none
+        return none.astype(np.uint64), none, none, none
     at, hashes = w.runs(phrase)
     by_place = np.full(len(w.hash) - phrase + 1, np.iinfo(np.uint64).max, np.uint64)
     by_place[at] = hashes
     chosen = _first_least(by_place, window - phrase + 1)[starts]
-    new = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
-    return by_place[chosen[new]], starts[new], starts[np.append(new[1:], len(starts)) - 1]
+    h = by_place[chosen]
+    new = np.flatnonzero(np.append(True, (h[1:] != h[:-1]) | (starts[1:] != starts[:-1] + 1)))
+    places = np.add.reduceat(np.append(True, chosen[1:] != chosen[:-1]), new, dtype=np.int64)
+    return h[new], starts[new], starts[np.append(new[1:], len(starts)) - 1], places
 
 
 def _recurring_phrases(texts: DataFrame, window: int, phrase: int,
@@ -82,19 +87,21 @@ def _recurring_phrases(texts: DataFrame, window: int, phrase: int,
             column = batch.column(0).to_pylist()
             for a, b in text_blocks(column):
                 w = words_of(column[a:b])
-                h, first, last = phrases(w, window, phrase)
+                h, first, last, places = phrases(w, window, phrase)
                 if not len(h):
                     continue
                 order = np.argsort(h)
                 digest = (range_hashes(w.hash, first, last + window) >> np.uint64(33)).astype(np.int32)[order]
-                found, at, n = np.unique(h[order], return_index=True, return_counts=True)
+                found, at = np.unique(h[order], return_index=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(n), pa.array(np.minimum.reduceat(digest, at)),
-                     pa.array(np.maximum.reduceat(digest, at))], ["h", "n", "low", "high"])
-
-    found = stored(texts.mapInArrow(count, "h long, n long, low int, high int").groupBy("h").agg(
-        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")).where("n > 1").select(
-        "h", F.expr(f"n >= {common} and low < high").alias("common")), "recurring-phrases")
+                    [pa.array(found.view(np.int64)), pa.array(np.add.reduceat(places[order], at)),
+                     pa.array(np.maximum.reduceat(places[order], at)), pa.array(np.minimum.reduceat(digest, at)),
+                     pa.array(np.maximum.reduceat(digest, at))], ["h", "n", "most", "low", "high"])
+
+    found = stored(texts.mapInArrow(count, "h long, n long, most long, low int, high int").groupBy("h").agg(
+        F.sum("n").alias("n"), F.max("most").alias("most"), F.min("low").alias("low"),
+        F.max("high").alias("high")).where("n > 1").select(
+        "h", F.expr(f"n >= {common} and (low < high or most > 1)").alias("common")), "recurring-phrases")
     return bit_table(found.select("h")), bit_table(found.where("common").select("h"))
 
 
@@ -171,7 +178,7 @@ def _contexts(texts: DataFrame, recurring, window: int, phrase: int, known=None)
             column = batch.column(2).to_pylist()
             for a, b in text_blocks(column):
                 w = words_of(column[a:b])
-                h, first, last = phrases(w, window, phrase)
+                h, first, last, _ = phrases(w, window, phrase)
                 keep = is_set(table, h)
                 h, first, last = h[keep], first[keep], last[keep]
                 split = is_set(common, h)
