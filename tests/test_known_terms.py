@@ -36,6 +36,12 @@ def test_known_terms_are_the_terms_in_the_vocabulary(spark, models):
         assert sorted(r["terms"]) == sorted(known & set(r["ngrams"])), r["body"]
 
 
+def test_present_terms_need_only_the_text(spark, models):
+    df = spark.createDataFrame([("a", "we love it, we love it"), ("b", "unheardof"), ("c", None)], "id string, body string")
+    found = sorted(tuple(r) for r in M.present_terms(df, models.vocabulary, ["id"]).where("term in ('we', 'love', 'unheardof', '')").collect())
+    assert found == [("a", "love"), ("a", "we"), ("b", "")]
+
+
 def test_scores_equal_those_of_rows_with_terms(spark, models):
     df = spark.createDataFrame([(t,) for t in TEXTS], "body string").coalesce(1)
     scored = scoring.score_joined(df, models)
